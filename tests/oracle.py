@@ -1,0 +1,56 @@
+"""Helpers comparing a Spark result with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+TABLES = ("procurement_info", "supplier_info", "procurement_feed", "supplier_rank")
+
+
+def duck(data_dir: str, extra: dict[str, pd.DataFrame] | None = None) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+    for name, frame in (extra or {}).items():
+        con.register(f"{name}_frame", frame)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
+    return con
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
+            return None
+        return round(float(v), 9)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if isinstance(v, (np.ndarray, list)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = [tuple(_norm(v) for v in rec) for rec in frame[columns].itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
+    columns = list(expected.columns)
+    assert list(got.columns) == columns, (list(got.columns), columns)
+    g, e = rows(got, columns), rows(expected, columns)
+    assert len(g) == len(e), (len(g), len(e))
+    diff = [(a, b) for a, b in zip(g, e) if a != b]
+    assert not diff, diff[:5]

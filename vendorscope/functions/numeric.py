@@ -1,0 +1,79 @@
+"""Exact decimal arithmetic for features whose rounding decides rankings.
+
+Features are rounded to two decimals before they are ranked, so a last-bit
+difference in a floating-point sum could reorder suppliers.  Values are
+therefore summed as decimals (the shortest decimal form of each double, kept to
+six places) and rounded half-to-even with integer arithmetic, which gives the
+same answer on any partitioning and any row order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Decimal type values are summed in: 16 integer digits, 6 decimals.
+EXACT_TYPE = "decimal(22,6)"
+# Operand type for exact products: 12 integer digits each, so the product
+# (decimal(37,12)) keeps every digit.
+PRODUCT_TYPE = "decimal(18,6)"
+
+
+def _col(c: "Column | str") -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def exact(c: "Column | str") -> Column:
+    """A double as an exact decimal (its shortest decimal form, six places)."""
+    return _col(c).cast(EXACT_TYPE)
+
+
+def half_even_units(numerator: Column, denominator: "Column | int") -> Column:
+    """``numerator / denominator`` rounded half-to-even to a whole number, exactly.
+
+    ``numerator`` is a decimal Column, ``denominator`` a positive integer.  Uses
+    a floor remainder, so no intermediate quotient is ever rounded.  Returns a
+    ``decimal(38,0)`` Column; null when the denominator is null or not positive.
+    """
+    den = (F.lit(denominator) if isinstance(denominator, int) else denominator).cast("decimal(20,0)")
+    den = F.when(den > 0, den)
+    rem = F.pmod(numerator, den)
+    quotient = ((numerator - rem) / den).cast("decimal(38,0)")
+    twice = rem * 2
+    round_up = (twice > den) | ((twice == den) & (F.pmod(quotient, F.lit(2)) == 1))
+    return F.when(round_up, quotient + 1).otherwise(quotient).cast("decimal(38,0)")
+
+
+def exact_mean_2dp(total: Column, count: Column) -> Column:
+    """Half-even rounding to 2 decimals of an exact decimal sum over a count.
+
+    Null when the count is zero (a mean over nothing).
+    """
+    return half_even_units(total * 100, count).cast("double") / 100
+
+
+def exact_round_2dp(total: Column) -> Column:
+    """Half-even rounding to 2 decimals of an exact decimal value."""
+    return half_even_units(total * 100, 1).cast("double") / 100
+
+
+def line_cost_cents(price: "Column | str", qty: "Column | str", unit: int = 100_000) -> Column:
+    """Per-line received value in ``unit``s, rounded half-even to 0.01, as whole cents.
+
+    ``price * qty / unit`` is formed exactly; summing the returned cents keeps
+    the total exact.
+    """
+    if unit % 100:
+        raise ValueError("cost unit must be a multiple of 100")
+    product = _col(price).cast(PRODUCT_TYPE) * _col(qty).cast(PRODUCT_TYPE)
+    return half_even_units(product, unit // 100)
+
+
+def qty_deviance(ordered: "Column | str", received: "Column | str") -> Column:
+    """Signed shortfall ``ordered - received`` as an exact decimal."""
+    return exact(ordered) - exact(received)
+
+
+def lead_deviance(lead_days: "Column | str", standard: int = 12) -> Column:
+    """Standard lead time minus actual lead days, as an exact decimal."""
+    return F.lit(standard).cast(EXACT_TYPE) - exact(lead_days)
