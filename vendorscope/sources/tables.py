@@ -114,17 +114,21 @@ def _unit_filter(unit_id: int | None) -> Column | None:
 
 
 def load_purchases(
-    spark: SparkSession, source: "str | JdbcSource", unit_id: int | None = 144
+    spark: SparkSession,
+    source: "str | JdbcSource",
+    unit_id: int | None = 144,
+    nan_as_null: bool = True,
 ) -> DataFrame:
     """Purchase-order lines of one unit (all units when ``unit_id`` is None).
 
-    Repeated lines stay repeated; text is untouched; NaN becomes null.
+    Repeated lines stay repeated; text is untouched; NaN becomes null unless
+    ``nan_as_null`` is False.
     """
     df = conform(read_table(spark, source), PURCHASE_LINE_SCHEMA, "purchase lines")
     cond = _unit_filter(unit_id)
     if cond is not None:
         df = df.where(cond)
-    return nan_to_null(df)
+    return nan_to_null(df) if nan_as_null else df
 
 
 def load_suppliers(
