@@ -60,6 +60,7 @@ class ShortlistConfig:
     forest_depth: int = 8
     tree_depth: int = 10
     max_bins: int = 64
+    tree_memory_mb: int = 128         # split-statistics buffer per task
     boosting_rounds: int = 100
     boosting_depth: int = 3
     boosting_rate: float = 0.1
