@@ -2,21 +2,23 @@
 
 Plan shape, chosen for skew and scale:
 
-1. One aggregation over the scoped lines keyed by (unit, supplier, item),
-   null items included as their own group.  Partial aggregation combines a hot
-   supplier's lines map-side before the shuffle.
-2. Supplier order totals are summed from those pair rows (not from lines), so
-   the second aggregation reads the small pair table.
-3. Totals and the de-duplicated master meet at supplier grain and are joined to
-   the pairs once.  AQE broadcasts that supplier table when its measured size
-   is small and otherwise splits skewed supplier partitions.
+1. One scan and one aggregation of the scoped lines keyed by (unit, supplier,
+   item), null items included as their own group.  Partial aggregation
+   combines a hot supplier's lines map-side before the shuffle.
+2. Supplier order totals are a window sum over those pair rows, partitioned by
+   (unit, supplier): a shuffle of pair-sized rows instead of a second scan of
+   the lines.  A window partition holds one supplier's items, bounded by the
+   item count.  The filter on non-null items sits above the window, so
+   Catalyst cannot push it into the scan and split the plan into two scans.
+3. The de-duplicated master joins on the same (unit, supplier) keys; AQE
+   broadcasts it when its measured size is small.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES
@@ -83,13 +85,13 @@ def build_features(
     Means ignore nulls and are null when empty; sums of nothing are 0.
     """
     stats = pair_line_stats(lines, cost_unit)
-    totals = stats.groupBy(*UNIT_SUPPLIER).agg(F.sum("po_lines").alias("total_sup_freq"))
+    per_supplier = Window.partitionBy(*UNIT_SUPPLIER)
+    with_totals = stats.withColumn("total_sup_freq", F.sum("po_lines").over(per_supplier))
     master = clean_suppliers(suppliers).select(*UNIT_SUPPLIER, "registration_date")
-    supplier_side = master.join(totals, list(UNIT_SUPPLIER), "inner")
     clock = timestamp_literal(as_of)
     return (
-        stats.where(F.col("item_id").isNotNull())
-        .join(supplier_side, list(UNIT_SUPPLIER), "inner")
+        with_totals.where(F.col("item_id").isNotNull())
+        .join(master, list(UNIT_SUPPLIER), "inner")
         .select(
             *UNIT_PAIR,
             exact_mean_2dp(F.col("price_sum"), F.col("price_n")).alias("base_price"),
