@@ -1,35 +1,12 @@
--- Score shortlist of unit 144, best first, ranks <= 3 (DuckDB).  Expects the
--- supplier_features query result registered as view supplier_features.
-WITH ranked AS (
-    SELECT *,
-        (rank() OVER (PARTITION BY item_id ORDER BY base_price ASC NULLS LAST) + count(base_price) OVER (PARTITION BY item_id ORDER BY base_price ASC NULLS LAST)) / 2.0 AS r1,
-        (rank() OVER (PARTITION BY item_id ORDER BY receive_qty ASC NULLS LAST) + count(receive_qty) OVER (PARTITION BY item_id ORDER BY receive_qty ASC NULLS LAST)) / 2.0 AS r2,
-        (rank() OVER (PARTITION BY item_id ORDER BY time_to_deliver ASC NULLS LAST) + count(time_to_deliver) OVER (PARTITION BY item_id ORDER BY time_to_deliver ASC NULLS LAST)) / 2.0 AS r3,
-        (rank() OVER (PARTITION BY item_id ORDER BY item_sup_freq ASC NULLS LAST) + count(item_sup_freq) OVER (PARTITION BY item_id ORDER BY item_sup_freq ASC NULLS LAST)) / 2.0 AS r4,
-        (rank() OVER (PARTITION BY item_id ORDER BY total_sup_freq ASC NULLS LAST) + count(total_sup_freq) OVER (PARTITION BY item_id ORDER BY total_sup_freq ASC NULLS LAST)) / 2.0 AS r5,
-        (rank() OVER (PARTITION BY item_id ORDER BY cost_lac ASC NULLS LAST) + count(cost_lac) OVER (PARTITION BY item_id ORDER BY cost_lac ASC NULLS LAST)) / 2.0 AS r6,
-        (rank() OVER (PARTITION BY item_id ORDER BY age_in_months ASC NULLS LAST) + count(age_in_months) OVER (PARTITION BY item_id ORDER BY age_in_months ASC NULLS LAST)) / 2.0 AS r7,
-        (rank() OVER (PARTITION BY item_id ORDER BY qty_deviance ASC NULLS LAST) + count(qty_deviance) OVER (PARTITION BY item_id ORDER BY qty_deviance ASC NULLS LAST)) / 2.0 AS r8,
-        (rank() OVER (PARTITION BY item_id ORDER BY recency ASC NULLS LAST) + count(recency) OVER (PARTITION BY item_id ORDER BY recency ASC NULLS LAST)) / 2.0 AS r9
-    FROM supplier_features
-),
-scored AS (
-    SELECT item_id, supplier_id, recency,
-           CASE WHEN base_price IS NOT NULL AND receive_qty IS NOT NULL AND time_to_deliver IS NOT NULL
-                 AND item_sup_freq IS NOT NULL AND total_sup_freq IS NOT NULL AND cost_lac IS NOT NULL
-                 AND age_in_months IS NOT NULL AND qty_deviance IS NOT NULL AND recency IS NOT NULL
-                THEN r2 + r4 + r5 + r6 + r7 - r1 - r3 - r8 - r9 END AS score
-    FROM ranked
-),
-shortlist AS (
-    SELECT *,
-        (rank() OVER (PARTITION BY item_id ORDER BY score DESC) + count(score) OVER (PARTITION BY item_id ORDER BY score DESC)) / 2.0 AS supplier_rank
-    FROM scored
-    WHERE score IS NOT NULL
+-- uses: supplier_features, pair_scores
+-- Score shortlist of unit 144, best first: rank <= 3 among the item's scored pairs.
+SELECT CAST(144 AS BIGINT) AS unit_id, item_id, supplier_id, supplier_rank,
+       CAST(recency AS DOUBLE) AS recency, TIMESTAMP '2025-01-01 00:00:00' AS inserted_at
+FROM (
+    SELECT s.item_id, s.supplier_id, f.recency,
+           (rank() OVER w + count(s.score) OVER w) / 2.0 AS supplier_rank
+    FROM pair_scores s JOIN supplier_features f USING (supplier_id, item_id)
+    WHERE s.score IS NOT NULL
+    WINDOW w AS (PARTITION BY s.item_id ORDER BY s.score DESC)
 )
-SELECT CAST(144 AS BIGINT) AS unit_id, item_id, supplier_id,
-       CAST(supplier_rank AS DOUBLE) AS supplier_rank,
-       CAST(recency AS DOUBLE) AS recency,
-       TIMESTAMP '2025-01-01 00:00:00' AS inserted_at
-FROM shortlist
 WHERE supplier_rank <= 3
