@@ -113,3 +113,37 @@ def test_parse_date_text(spark):
     for text, expected in cases.items():
         assert got[text] == expected, text
     assert got[None] is None
+
+
+def test_line_cost_fast_path_handles_ties_and_large_values(spark):
+    rng = random.Random(11)
+    rows = [(2.5, 200.0), (1.5, 1000.0), (0.125, 4000.0), (-2.5, 200.0), (3e9, 2.0), (1234567.891, 3.5)]
+    for _ in range(3000):
+        price = rng.choice([rng.randint(-4000, 40000) / 8, round(rng.uniform(0, 2000), 3)])
+        qty = rng.choice([float(rng.randint(0, 400)), round(rng.uniform(0, 50), 3), rng.randint(0, 64) / 4])
+        rows.append((price, qty))
+    df = spark.createDataFrame(rows, "p double, q double")
+    got = [r[0] for r in df.select(line_cost_cents("p", "q")).collect()]
+    for (p, q), g in zip(rows, got):
+        exp = half_even(Fraction(Decimal(repr(p))) * Fraction(Decimal(repr(q))) / 100000)
+        assert g / 100 == exp, (p, q, g, exp)
+
+
+def test_micro_means_match_fractions(spark):
+    from vendorscope.functions.numeric import mean_2dp_from_micros, micro_units, round_2dp_from_micros
+
+    rng = random.Random(5)
+    rows = []
+    for g in range(300):
+        for _ in range(rng.randint(1, 7)):
+            v = rng.choice([None, round(rng.uniform(-900, 900), 3), rng.randint(-40, 40) / 8, 2.5e9 + 0.125, -0.005])
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g long, x double").withColumn("u", micro_units("x"))
+    out = df.groupBy("g").agg(F.sum("u").alias("s"), F.count("u").alias("n"))
+    got = {r["g"]: (r["m"], r["t"]) for r in out.select(
+        "g", mean_2dp_from_micros("s", "n").alias("m"), round_2dp_from_micros("coalesce(s, 0)").alias("t")
+    ).collect()}
+    for g in range(300):
+        vals = [Fraction(Decimal(repr(v))) for gg, v in rows if gg == g and v is not None]
+        exp_mean = half_even(sum(vals) / len(vals)) if vals else None
+        assert got[g] == (exp_mean, half_even(sum(vals, Fraction(0)))), g

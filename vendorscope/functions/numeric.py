@@ -1,10 +1,14 @@
-"""Exact decimal arithmetic for features whose rounding decides rankings.
+"""Exact arithmetic for features whose rounding decides rankings.
 
 Features are rounded to two decimals before they are ranked, so a last-bit
 difference in a floating-point sum could reorder suppliers.  Values are
-therefore summed as decimals (the shortest decimal form of each double, kept to
-six places) and rounded half-to-even with integer arithmetic, which gives the
+therefore summed exactly -- as whole millionths in longs on the hot path, or as
+decimals -- and rounded half-to-even with integer arithmetic, which gives the
 same answer on any partitioning and any row order.
+
+The long path matters at scale: a double-to-decimal cast builds a BigDecimal
+from the double's text (microseconds per value), while ``rint(x * 1e6)`` is a
+few nanoseconds and equally exact for values with at most six decimals.
 """
 
 from __future__ import annotations
@@ -23,6 +27,51 @@ def _col(c: "Column | str") -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+MICROS = 1_000_000
+# Below this magnitude rint(x * 1e6) recovers a six-decimal value exactly:
+# the double's error (<= |x| * 2^-52 in millionths) stays far below 0.5.
+FAST_LIMIT = 1e9
+
+
+def micro_units(c: "Column | str") -> Column:
+    """Exact whole millionths of a double with at most six decimals, as a long.
+
+    Larger magnitudes go through the decimal cast; beyond the long range the
+    cast fails instead of wrapping.
+    """
+    x = _col(c)
+    return (
+        F.when(F.abs(x) < F.lit(FAST_LIMIT), F.rint(x * F.lit(float(MICROS))).cast("long"))
+        .otherwise((x.cast(EXACT_TYPE) * F.lit(MICROS)).cast("long"))
+    )
+
+
+def half_even_div(numerator: str, denominator: str) -> Column:
+    """SQL ``numerator / denominator`` of longs, rounded half-to-even, exactly.
+
+    Both arguments are SQL expressions over long columns; the denominator must
+    be positive (otherwise the result is null).  One floor remainder decides
+    the rounding, so no quotient is ever approximated.
+    """
+    n, d = f"({numerator})", f"({denominator})"
+    rem = f"pmod({n}, {d})"
+    quo = f"(({n} - {rem}) div {d})"
+    return F.expr(
+        f"CASE WHEN {d} > 0 THEN {quo} + CASE WHEN 2 * {rem} > {d} "
+        f"OR (2 * {rem} = {d} AND pmod({quo}, 2) = 1) THEN 1 ELSE 0 END END"
+    )
+
+
+def mean_2dp_from_micros(total: str, count: str) -> Column:
+    """Half-even 2-decimal mean of values summed as millionths; null over no values."""
+    return half_even_div(total, f"{count} * {MICROS // 100}").cast("double") / 100
+
+
+def round_2dp_from_micros(total: str) -> Column:
+    """Half-even 2-decimal rounding of a sum of millionths."""
+    return half_even_div(total, str(MICROS // 100)).cast("double") / 100
+
+
 def exact(c: "Column | str") -> Column:
     """A double as an exact decimal (its shortest decimal form, six places)."""
     return _col(c).cast(EXACT_TYPE)
@@ -58,15 +107,22 @@ def exact_round_2dp(total: Column) -> Column:
 
 
 def line_cost_cents(price: "Column | str", qty: "Column | str", unit: int = 100_000) -> Column:
-    """Per-line received value in ``unit``s, rounded half-even to 0.01, as whole cents.
+    """Per-line received value in ``unit``s, rounded half-even to 0.01, as whole cents (long).
 
-    ``price * qty / unit`` is formed exactly; summing the returned cents keeps
-    the total exact.
+    The exact value is ``price * qty / unit`` over the inputs' decimal forms.
+    The double product is within 4.4e-16 relative of it, so below 1e9 cents it
+    rounds to the same whole number unless it lies within 1e-6 of a half; only
+    such near-ties (and huge values) take the exact decimal route.  Summing the
+    returned cents keeps the total exact.
     """
     if unit % 100:
         raise ValueError("cost unit must be a multiple of 100")
-    product = _col(price).cast(PRODUCT_TYPE) * _col(qty).cast(PRODUCT_TYPE)
-    return half_even_units(product, unit // 100)
+    p, q = _col(price), _col(qty)
+    approx = p * q / F.lit(float(unit // 100))
+    distance_to_half = F.abs(approx - F.floor(approx) - F.lit(0.5))
+    safe = (F.abs(approx) < F.lit(FAST_LIMIT)) & (distance_to_half > F.lit(1e-6))
+    exact_cents = half_even_units(p.cast(PRODUCT_TYPE) * q.cast(PRODUCT_TYPE), unit // 100)
+    return F.when(safe, F.rint(approx).cast("long")).otherwise(exact_cents.cast("long"))
 
 
 def qty_deviance(ordered: "Column | str", received: "Column | str") -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES
-from vendorscope.functions.numeric import exact, exact_mean_2dp, exact_round_2dp, line_cost_cents, qty_deviance
+from vendorscope.functions.numeric import line_cost_cents, mean_2dp_from_micros, micro_units, round_2dp_from_micros
 from vendorscope.functions.time import age_in_months, recency_days, timestamp_literal
 from vendorscope.operators.cleaning import clean_suppliers
 
@@ -33,24 +33,32 @@ UNIT_SUPPLIER = ("unit_id", "supplier_id")
 def pair_line_stats(lines: DataFrame, cost_unit: int = 100_000) -> DataFrame:
     """Exact per-(unit, supplier, item) sums and counts over purchase lines.
 
-    Lines without a supplier are dropped; lines without an item form a null-item
-    group, which only counts toward the supplier's total order lines.
+    Values are summed as whole millionths in longs (exact, and primitive
+    aggregation buffers); cost is summed in whole cents.  Lines without a
+    supplier are dropped; lines without an item form a null-item group, which
+    only counts toward the supplier's total order lines.
     """
-    return (
-        lines.where(F.col("supplier_id").isNotNull())
-        .groupBy(*UNIT_PAIR)
-        .agg(
-            F.count("po_id").alias("po_lines"),
-            F.sum(exact("base_price")).alias("price_sum"),
-            F.count("base_price").alias("price_n"),
-            F.sum(exact("receive_qty")).alias("received_sum"),
-            F.sum(exact("lead_days")).alias("lead_sum"),
-            F.count("lead_days").alias("lead_n"),
-            F.sum(line_cost_cents("base_price", "receive_qty", cost_unit)).alias("cost_cents"),
-            F.sum(qty_deviance("order_qty", "receive_qty")).alias("deviance_sum"),
-            F.count(qty_deviance("order_qty", "receive_qty")).alias("deviance_n"),
-            F.max("issue_date").alias("last_issue"),
-        )
+    micro = lines.where(F.col("supplier_id").isNotNull()).select(
+        *UNIT_PAIR,
+        "po_id",
+        "issue_date",
+        micro_units("base_price").alias("price_u"),
+        micro_units("receive_qty").alias("received_u"),
+        micro_units("lead_days").alias("lead_u"),
+        (micro_units("order_qty") - micro_units("receive_qty")).alias("deviance_u"),
+        line_cost_cents("base_price", "receive_qty", cost_unit).alias("cost_cents"),
+    )
+    return micro.groupBy(*UNIT_PAIR).agg(
+        F.count("po_id").alias("po_lines"),
+        F.sum("price_u").alias("price_sum"),
+        F.count("price_u").alias("price_n"),
+        F.sum("received_u").alias("received_sum"),
+        F.sum("lead_u").alias("lead_sum"),
+        F.count("lead_u").alias("lead_n"),
+        F.sum("cost_cents").alias("cost_cents"),
+        F.sum("deviance_u").alias("deviance_sum"),
+        F.count("deviance_u").alias("deviance_n"),
+        F.max("issue_date").alias("last_issue"),
     )
 
 
@@ -94,14 +102,14 @@ def build_features(
         .join(master, list(UNIT_SUPPLIER), "inner")
         .select(
             *UNIT_PAIR,
-            exact_mean_2dp(F.col("price_sum"), F.col("price_n")).alias("base_price"),
-            exact_round_2dp(F.coalesce(F.col("received_sum"), F.lit(0).cast("decimal(22,6)"))).alias("receive_qty"),
-            exact_mean_2dp(F.col("lead_sum"), F.col("lead_n")).alias("time_to_deliver"),
+            mean_2dp_from_micros("price_sum", "price_n").alias("base_price"),
+            round_2dp_from_micros("coalesce(received_sum, 0)").alias("receive_qty"),
+            mean_2dp_from_micros("lead_sum", "lead_n").alias("time_to_deliver"),
             F.col("po_lines").alias("item_sup_freq"),
             F.col("total_sup_freq"),
             (F.coalesce(F.col("cost_cents"), F.lit(0)).cast("double") / 100).alias("cost_lac"),
             age_in_months("registration_date", clock).alias("age_in_months"),
-            exact_mean_2dp(F.col("deviance_sum"), F.col("deviance_n")).alias("qty_deviance"),
+            mean_2dp_from_micros("deviance_sum", "deviance_n").alias("qty_deviance"),
             recency_days("last_issue", clock).alias("recency"),
         )
     )

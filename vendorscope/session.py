@@ -22,6 +22,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Building a plan calls the JVM for every column expression; per-call
+    # source-location capture triples those round trips for no result change.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
