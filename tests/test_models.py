@@ -64,3 +64,15 @@ def test_saved_model_reloads_identically(spark, trained, scratch_dir):
     joined = before.join(after, ["supplier_id", "item_id"])
     assert joined.where(F.col("prediction") != F.col("p2")).count() == 0
     assert joined.count() == trained.scored.count()
+
+
+def test_feature_importance_sums_to_one(spark, sf001):
+    rows = models.model_feature_importance(spark, sf001).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r["model"], []).append(r)
+    assert set(by_model) == {"random_forest", "decision_tree", "gradient_boosting"}
+    for model_rows in by_model.values():
+        assert sorted(r["feature"] for r in model_rows) == sorted(FEATURES)
+        assert abs(sum(r["importance"] for r in model_rows) - 1.0) < 1e-9
+        assert sorted(r["rank"] for r in model_rows) == list(range(1, 10))

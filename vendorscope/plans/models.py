@@ -12,10 +12,10 @@ import dataclasses
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendorscope.config import AS_WRITTEN, BEST_FIRST, MODEL_NAMES, ShortlistConfig
+from vendorscope.config import AS_WRITTEN, BEST_FIRST, FEATURES, MODEL_NAMES, ShortlistConfig
 from vendorscope.operators.evaluation import choose_model, leaderboard, r_squared_table
 from vendorscope.operators.modeling import (
     KEY,
@@ -150,3 +150,21 @@ def shortlist_by_model(
 def shortlist_by_model_as_written(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The model shortlist as originally wired (all-pair R², forest ranks ascending, exact ranks)."""
     return shortlist_by_model(spark, data_dir, AS_WRITTEN, model_path)
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST) -> DataFrame:
+    """Which of the nine criteria drive each trained tree model.
+
+    Fits the forest, the single tree and the boosted trees on the training
+    pairs and reports each model's normalised feature importances (summing to
+    1 per model) with a rank, 1 being the most important feature.
+    """
+    names = ("random_forest", "decision_tree", "gradient_boosting")
+    trained = train(spark, data_dir, config, names)
+    rows = []
+    for name in names:
+        weights = trained.models[name].stages[-1].featureImportances.toArray()
+        rows.extend((name, feature, float(weight)) for feature, weight in zip(FEATURES, weights))
+    table = spark.createDataFrame(rows, "model string, feature string, importance double")
+    order = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
+    return table.withColumn("rank", F.row_number().over(order).cast("long"))

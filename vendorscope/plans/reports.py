@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendorscope.config import AS_WRITTEN, BEST_FIRST, FEATURES, MODEL_NAMES, ShortlistConfig
 from vendorscope.functions.numeric import half_even_units, lead_deviance as lead_deviance_expr
+from vendorscope.functions.numeric import mean_2dp_from_micros, micro_units
 from vendorscope.operators import diagnostics
 from vendorscope.operators.cleaning import clean_suppliers
 from vendorscope.operators.evaluation import choose_model, holdout_flag, leaderboard, r_squared_table
@@ -293,3 +294,40 @@ def select_best_model_stand_ins(
     """The stand-in to save: highest R², ties prefer tree, boosting, linear, forest."""
     r2 = r_squared_stand_ins(spark, data_dir, config)
     return choose_model(r2, "r2_all" if evaluate_on == "all" else "r2_test")
+
+
+def supplier_delivery_performance(
+    spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST
+) -> DataFrame:
+    """How reliably each supplier delivers within the unit's scope.
+
+    Per supplier of the scoped lines: lines; timed_lines (with a lead time);
+    on_time_share, the share of timed lines within the standard lead time;
+    mean_lead_days (exact, half-even to 2 decimals); and full_receipt_share,
+    the share of lines with both quantities whose receipt covers the order.
+    """
+    lines = scoped_lines(spark, data_dir, config).where(F.col("supplier_id").isNotNull())
+    both = F.col("order_qty").isNotNull() & F.col("receive_qty").isNotNull()
+    per_supplier = lines.select(
+        "supplier_id",
+        "lead_days",
+        micro_units("lead_days").alias("lead_u"),
+        F.when(both, F.col("receive_qty") >= F.col("order_qty")).alias("full"),
+    ).groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("lead_days").alias("timed_lines"),
+        F.count_if(F.col("lead_days") <= F.lit(float(config.standard_lead_days))).alias("on_time"),
+        F.sum("lead_u").alias("lead_sum"),
+        F.count("full").alias("with_quantities"),
+        F.count_if("full").alias("full_receipts"),
+    )
+    return per_supplier.select(
+        "supplier_id",
+        "lines",
+        "timed_lines",
+        F.when(F.col("timed_lines") > 0, F.col("on_time") / F.col("timed_lines")).alias("on_time_share"),
+        mean_2dp_from_micros("lead_sum", "timed_lines").alias("mean_lead_days"),
+        F.when(F.col("with_quantities") > 0, F.col("full_receipts") / F.col("with_quantities")).alias(
+            "full_receipt_share"
+        ),
+    )
