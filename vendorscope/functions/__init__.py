@@ -4,10 +4,13 @@ from vendorscope.functions.numeric import (
     exact,
     exact_mean_2dp,
     exact_round_2dp,
+    half_even_div,
     half_even_units,
+    lead_deviance_micros,
     line_cost_cents,
-    lead_deviance,
-    qty_deviance,
+    mean_2dp_from_micros,
+    micro_units,
+    round_2dp_from_micros,
 )
 from vendorscope.functions.ranking import average_rank
 from vendorscope.functions.time import (
@@ -24,10 +27,13 @@ __all__ = [
     "exact",
     "exact_mean_2dp",
     "exact_round_2dp",
+    "half_even_div",
     "half_even_units",
+    "lead_deviance_micros",
     "line_cost_cents",
-    "lead_deviance",
-    "qty_deviance",
+    "mean_2dp_from_micros",
+    "micro_units",
+    "round_2dp_from_micros",
     "average_rank",
     "age_in_months",
     "floor_div",

@@ -21,18 +21,16 @@ EXACT_TYPE = "decimal(22,6)"
 # Operand type for exact products: 12 integer digits each, so the product
 # (decimal(37,12)) keeps every digit.
 PRODUCT_TYPE = "decimal(18,6)"
-
-
-def _col(c: "Column | str") -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 MICROS = 1_000_000
 # Below this magnitude rint(x * 1e6) recovers a six-decimal value exactly:
 # the double's error (<= |x| * 2^-52 in millionths) stays far below 0.5.
 FAST_LIMIT = 1e9
 
 
+def _col(c: "Column | str") -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def micro_units(c: "Column | str") -> Column:
     """Exact whole millionths of a double with at most six decimals, as a long.
 
@@ -125,11 +123,6 @@ def line_cost_cents(price: "Column | str", qty: "Column | str", unit: int = 100_
     return F.when(safe, F.rint(approx).cast("long")).otherwise(exact_cents.cast("long"))
 
 
-def qty_deviance(ordered: "Column | str", received: "Column | str") -> Column:
-    """Signed shortfall ``ordered - received`` as an exact decimal."""
-    return exact(ordered) - exact(received)
-
-
-def lead_deviance(lead_days: "Column | str", standard: int = 12) -> Column:
-    """Standard lead time minus actual lead days, as an exact decimal."""
-    return F.lit(standard).cast(EXACT_TYPE) - exact(lead_days)
+def lead_deviance_micros(lead_days: "Column | str", standard: int = 12) -> Column:
+    """Standard lead time minus actual lead days, in exact whole millionths."""
+    return F.lit(standard * MICROS) - micro_units(lead_days)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorscope.config import AS_WRITTEN, BEST_FIRST, FEATURES, MODEL_NAMES, ShortlistConfig
-from vendorscope.functions.numeric import half_even_units, lead_deviance as lead_deviance_expr
-from vendorscope.functions.numeric import mean_2dp_from_micros, micro_units
+from vendorscope.functions.numeric import lead_deviance_micros, mean_2dp_from_micros, micro_units
 from vendorscope.operators import diagnostics
 from vendorscope.operators.cleaning import clean_suppliers
 from vendorscope.operators.evaluation import choose_model, holdout_flag, leaderboard, r_squared_table
@@ -183,13 +182,11 @@ def lead_deviance(spark: SparkSession, data_dir: str, config: ShortlistConfig =
     )
     master = clean_suppliers(load_suppliers(spark, src.suppliers, config.unit_id)).select("unit_id", "supplier_id")
     per_pair = lines.groupBy("unit_id", "supplier_id", "item_id").agg(
-        F.sum(lead_deviance_expr("lead_days", config.standard_lead_days)).alias("dev_sum"),
+        F.sum(lead_deviance_micros("lead_days", config.standard_lead_days)).alias("dev_sum"),
         F.count("lead_days").alias("dev_n"),
     )
     return per_pair.join(master, ["unit_id", "supplier_id"], "left_semi").select(
-        "supplier_id",
-        "item_id",
-        (half_even_units(F.col("dev_sum") * 100, F.col("dev_n")).cast("double") / 100).alias("lead_deviance"),
+        "supplier_id", "item_id", mean_2dp_from_micros("dev_sum", "dev_n").alias("lead_deviance")
     )
 
 

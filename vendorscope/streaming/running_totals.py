@@ -3,7 +3,8 @@
 The feed side is a stateful Structured Streaming aggregation: records are
 de-duplicated on (feed_seq, arrived_at) under a watermark -- copies share both,
 so the dedup state is evicted once a delivery is older than the watermark --
-and summed per key in Spark's checkpointed state store.  Each trigger writes
+and summed per key, as exact whole millionths in longs, in Spark's
+checkpointed state store.  Each trigger writes
 the keys it changed (update mode) to an epoch of a changelog table; the
 current state is the latest epoch's row per key.  Totals of the purchase
 extract are added at read time, so the extract is never replayed.
@@ -11,26 +12,29 @@ extract are added at read time, so the extract is never replayed.
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vendorscope.functions.numeric import exact
+from vendorscope.functions.numeric import MICROS, micro_units
 from vendorscope.session import path_exists
 from vendorscope.sources.tables import load_purchases
 from vendorscope.streaming.feed import accepted, feed_stream, parse_records
 from vendorscope.streaming.landing import FeedStore, stream_location
 
 
-@dataclasses.dataclass(frozen=True)
+def from_micros(total: Column) -> Column:
+    """A sum of whole millionths as the nearest double of its exact decimal value."""
+    return (total.cast("decimal(38,0)") / F.lit(MICROS)).cast("double")
+
+
 class TotalsSpec:
     """Keys, partial aggregates, and how partial results combine into final columns."""
 
-    name: str
-    keys: tuple[str, ...]
+    name: str = ""
+    keys: tuple[str, ...] = ()
 
     def partials(self) -> list[Column]:
         raise NotImplementedError
@@ -40,15 +44,17 @@ class TotalsSpec:
 
 
 class PairProfile(TotalsSpec):
-    def __init__(self) -> None:
-        super().__init__("pair_profile", ("unit_id", "supplier_id", "item_id"))
+    """Per (unit, supplier, item): lines, order lines, receipts, price sum and count, last issue."""
+
+    name = "pair_profile"
+    keys = ("unit_id", "supplier_id", "item_id")
 
     def partials(self) -> list[Column]:
         return [
             F.count(F.lit(1)).alias("lines"),
             F.count("po_id").alias("po_lines"),
-            F.sum(exact("receive_qty")).alias("received"),
-            F.sum(exact("base_price")).alias("price_sum"),
+            F.sum(micro_units("receive_qty")).alias("received"),
+            F.sum(micro_units("base_price")).alias("price_sum"),
             F.count("base_price").alias("price_count"),
             F.max("issue_date").alias("last_issue"),
         ]
@@ -57,21 +63,23 @@ class PairProfile(TotalsSpec):
         return [
             F.sum("lines").cast("long").alias("lines"),
             F.sum("po_lines").cast("long").alias("po_lines"),
-            F.coalesce(F.sum("received"), F.lit(0)).cast("double").alias("received"),
-            F.sum("price_sum").cast("double").alias("price_sum"),
+            from_micros(F.coalesce(F.sum("received"), F.lit(0))).alias("received"),
+            from_micros(F.sum("price_sum")).alias("price_sum"),
             F.sum("price_count").cast("long").alias("price_count"),
             F.max("last_issue").alias("last_issue"),
         ]
 
 
 class SupplierActivity(TotalsSpec):
-    def __init__(self) -> None:
-        super().__init__("supplier_activity", ("unit_id", "supplier_id"))
+    """Per (unit, supplier): lines, ordered value, first order and last issue."""
+
+    name = "supplier_activity"
+    keys = ("unit_id", "supplier_id")
 
     def partials(self) -> list[Column]:
         return [
             F.count(F.lit(1)).alias("lines"),
-            F.sum(exact("total_amount")).alias("ordered_value"),
+            F.sum(micro_units("total_amount")).alias("ordered_value"),
             F.min("po_date").alias("first_po"),
             F.max("issue_date").alias("last_issue"),
         ]
@@ -79,7 +87,7 @@ class SupplierActivity(TotalsSpec):
     def combine(self) -> list[Column]:
         return [
             F.sum("lines").cast("long").alias("lines"),
-            F.coalesce(F.sum("ordered_value"), F.lit(0)).cast("double").alias("ordered_value"),
+            from_micros(F.coalesce(F.sum("ordered_value"), F.lit(0))).alias("ordered_value"),
             F.min("first_po").alias("first_po"),
             F.max("last_issue").alias("last_issue"),
         ]
