@@ -10,6 +10,7 @@ from vendorscope.functions.numeric import (
     line_cost_cents,
     mean_2dp_from_micros,
     micro_units,
+    qty_deviance_micros,
     round_2dp_from_micros,
 )
 from vendorscope.functions.ranking import average_rank
@@ -33,6 +34,7 @@ __all__ = [
     "line_cost_cents",
     "mean_2dp_from_micros",
     "micro_units",
+    "qty_deviance_micros",
     "round_2dp_from_micros",
     "average_rank",
     "age_in_months",

@@ -123,6 +123,11 @@ def line_cost_cents(price: "Column | str", qty: "Column | str", unit: int = 100_
     return F.when(safe, F.rint(approx).cast("long")).otherwise(exact_cents.cast("long"))
 
 
+def qty_deviance_micros(ordered: "Column | str", received: "Column | str") -> Column:
+    """Signed shortfall ``ordered - received`` in exact whole millionths (over-delivery is negative)."""
+    return micro_units(ordered) - micro_units(received)
+
+
 def lead_deviance_micros(lead_days: "Column | str", standard: int = 12) -> Column:
     """Standard lead time minus actual lead days, in exact whole millionths."""
     return F.lit(standard * MICROS) - micro_units(lead_days)

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES
-from vendorscope.functions.numeric import line_cost_cents, mean_2dp_from_micros, micro_units, round_2dp_from_micros
+from vendorscope.functions.numeric import (
+    line_cost_cents,
+    mean_2dp_from_micros,
+    micro_units,
+    qty_deviance_micros,
+    round_2dp_from_micros,
+)
 from vendorscope.functions.time import age_in_months, recency_days, timestamp_literal
 from vendorscope.operators.cleaning import clean_suppliers
 
@@ -45,7 +51,7 @@ def pair_line_stats(lines: DataFrame, cost_unit: int = 100_000) -> DataFrame:
         micro_units("base_price").alias("price_u"),
         micro_units("receive_qty").alias("received_u"),
         micro_units("lead_days").alias("lead_u"),
-        (micro_units("order_qty") - micro_units("receive_qty")).alias("deviance_u"),
+        qty_deviance_micros("order_qty", "receive_qty").alias("deviance_u"),
         line_cost_cents("base_price", "receive_qty", cost_unit).alias("cost_cents"),
     )
     return micro.groupBy(*UNIT_PAIR).agg(
