@@ -16,16 +16,21 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-def test_flagship_scans_lines_once_with_pushdown_and_pruning(spark, sf001):
+def test_flagship_reads_lines_with_pushdown_and_pruning(spark, sf001):
+    """One full scan for the pair statistics and one narrow scan for supplier totals."""
     text = plan_text(shortlist.shortlist_by_score(spark, sf001))
-    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*procurement_info\.parquet\]", text)
-    assert len(scans) == 1
-    pushed = re.search(r"procurement_info\.parquet\]\nPushedFilters: \[([^\n]*)\]", text).group(1)
-    for f in ("EqualTo(unit_id,144)", "EqualTo(item_type_id,1)", "EqualTo(purchase_org_id,11)"):
-        assert f in pushed
-    schema = re.search(r"procurement_info\.parquet\]\nPushedFilters: [^\n]*\nReadSchema: ([^\n]*)", text).group(1)
-    for unused in ("item_name", "supplier_name", "po_no", "currency_code", "transaction_value"):
-        assert unused not in schema
+    pushed = re.findall(r"procurement_info\.parquet\]\nPushedFilters: \[([^\n]*)\]", text)
+    schemas = re.findall(r"procurement_info\.parquet\]\nPushedFilters: [^\n]*\nReadSchema: ([^\n]*)", text)
+    assert len(pushed) == len(schemas) == 2
+    for filters in pushed:
+        for f in ("EqualTo(unit_id,144)", "EqualTo(item_type_id,1)", "EqualTo(purchase_org_id,11)"):
+            assert f in filters
+    for schema in schemas:
+        for unused in ("item_name", "supplier_name", "po_no", "currency_code", "transaction_value"):
+            assert unused not in schema
+    narrow = min(schemas, key=len)
+    for heavy in ("base_price", "receive_qty", "order_qty", "lead_days", "issue_date"):
+        assert heavy not in narrow
 
 
 @pytest.mark.parametrize(
@@ -50,4 +55,4 @@ def test_item_windows_are_partitioned(spark, sf001):
     windows = re.findall(r"\(\d+\) Window\nInput[^\n]*\nArguments: ([^\n]*)", text)
     assert windows
     for args in windows:
-        assert re.search(r"\[unit_id#\d+L?, (item_id|supplier_id)#\d+L?\]", args), args
+        assert re.search(r"\[unit_id#\d+L?, item_id#\d+L?\]", args), args

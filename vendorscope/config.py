@@ -54,6 +54,7 @@ class ShortlistConfig:
     ties: str = "within"              # "within": rank <= k; "exact": rank in 1..k
     evaluate_on: str = "test"         # R² on "test" (held-out) or "all" pairs
     rank_with: str = "best"           # "best" model or "random_forest"
+    rank_method: str = "window"       # "window" or "distributed" (items too big for one task)
     seed: int = 42
     test_share: tuple[int, int] = (1, 5)   # held out when h % 5 < 1
     forest_trees: int = 100
@@ -72,6 +73,8 @@ class ShortlistConfig:
             raise ValueError(f"evaluate_on must be 'test' or 'all', got {self.evaluate_on!r}")
         if self.rank_with not in ("best", "random_forest"):
             raise ValueError(f"rank_with must be 'best' or 'random_forest', got {self.rank_with!r}")
+        if self.rank_method not in ("window", "distributed"):
+            raise ValueError(f"rank_method must be 'window' or 'distributed', got {self.rank_method!r}")
         if self.k < 1:
             raise ValueError("k must be at least 1")
 

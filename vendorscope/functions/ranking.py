@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorscope.session import cut_lineage
+
 
 def average_rank(c: "Column | str", by: Sequence[str], descending: bool = False) -> Column:
     """Rank of ``c`` within each ``by`` group; ties share the mean of their positions.
@@ -20,3 +22,37 @@ def average_rank(c: "Column | str", by: Sequence[str], descending: bool = False)
     order = col.desc_nulls_last() if descending else col.asc_nulls_last()
     w = Window.partitionBy(*by).orderBy(order)
     return F.when(col.isNotNull(), (F.rank().over(w) + F.count(col).over(w)) / F.lit(2.0))
+
+
+def average_rank_distributed(
+    df: DataFrame, value: str, by: Sequence[str], descending: bool = False, name: str = "rank"
+) -> DataFrame:
+    """``df`` plus ``name``: the same mean-position rank as :func:`average_rank`,
+    without a per-group window.
+
+    For groups too large for one task.  Tie counts per (group, value) are
+    aggregated map-side, range-partitioned on (group, value) so one group can
+    span many partitions, and numbered by prefix sums within each partition
+    plus the counts of the group's earlier partitions.  Each partition's
+    offset comes from a window over one row per (partition, group).  The rank
+    of a value is ``before + (ties + 1) / 2``.
+    """
+    v = F.col(value)
+    ties = (
+        df.where(v.isNotNull())
+        .groupBy(*by, value)
+        .agg(F.count(F.lit(1)).alias("_ties"))
+        .withColumn("_key", -v if descending else v)
+    )
+    order = [*[F.col(b) for b in by], F.col("_key")]
+    placed = cut_lineage(ties.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.unboundedPreceding, -1
+    within = Window.partitionBy("_part", *by).orderBy("_key").rowsBetween(*earlier)
+    local = placed.withColumn("_before", F.coalesce(F.sum("_ties").over(within), F.lit(0)))
+    chunks = placed.groupBy("_part", *by).agg(F.sum("_ties").alias("_n"))
+    across = Window.partitionBy(*by).orderBy("_part").rowsBetween(*earlier)
+    offsets = chunks.select("_part", *by, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_offset"))
+    ranks = local.join(offsets, ["_part", *by]).select(
+        *by, value, (F.col("_offset") + F.col("_before") + (F.col("_ties") + 1) / F.lit(2.0)).alias(name)
+    )
+    return df.join(ranks, [*by, value], "left")

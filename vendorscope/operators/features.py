@@ -2,23 +2,26 @@
 
 Plan shape, chosen for skew and scale:
 
-1. One scan and one aggregation of the scoped lines keyed by (unit, supplier,
-   item), null items included as their own group.  Partial aggregation
-   combines a hot supplier's lines map-side before the shuffle.
-2. Supplier order totals are a window sum over those pair rows, partitioned by
-   (unit, supplier): a shuffle of pair-sized rows instead of a second scan of
-   the lines.  A window partition holds one supplier's items, bounded by the
-   item count.  The filter on non-null items sits above the window, so
-   Catalyst cannot push it into the scan and split the plan into two scans.
-3. The de-duplicated master joins on the same (unit, supplier) keys; AQE
-   broadcasts it when its measured size is small.
+1. The pair statistics are one aggregation of the scoped lines keyed by
+   (unit, supplier, item).  Partial aggregation combines a hot supplier's
+   lines map-side before the shuffle.
+2. Supplier order totals are a second aggregation of the same scoped lines
+   that reads only the six integer columns it needs (a few percent of the
+   table's bytes) and also combines map-side.  The alternatives cost more at
+   scale: a window over each supplier's pairs puts a supplier that sells most
+   items into a single task, and materializing the pair table writes and
+   re-reads it.
+3. Totals meet the de-duplicated master at supplier grain, and that table
+   joins the pair rows on (unit, supplier).  AQE broadcasts it when its
+   measured size is small; otherwise the sort-merge join splits the
+   partitions of a supplier with very many items across tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES
@@ -99,13 +102,12 @@ def build_features(
     Means ignore nulls and are null when empty; sums of nothing are 0.
     """
     stats = pair_line_stats(lines, cost_unit)
-    per_supplier = Window.partitionBy(*UNIT_SUPPLIER)
-    with_totals = stats.withColumn("total_sup_freq", F.sum("po_lines").over(per_supplier))
     master = clean_suppliers(suppliers).select(*UNIT_SUPPLIER, "registration_date")
+    supplier_side = master.join(supplier_frequency(lines), list(UNIT_SUPPLIER), "inner")
     clock = timestamp_literal(as_of)
     return (
-        with_totals.where(F.col("item_id").isNotNull())
-        .join(master, list(UNIT_SUPPLIER), "inner")
+        stats.where(F.col("item_id").isNotNull())
+        .join(supplier_side, list(UNIT_SUPPLIER), "inner")
         .select(
             *UNIT_PAIR,
             mean_2dp_from_micros("price_sum", "price_n").alias("base_price"),

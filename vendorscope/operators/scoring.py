@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorscope.config import CRITERIA
-from vendorscope.functions.ranking import average_rank
+from vendorscope.functions.ranking import average_rank, average_rank_distributed
 from vendorscope.functions.time import timestamp_literal
 
 ITEM_GROUP = ("unit_id", "item_id")
@@ -24,11 +24,18 @@ def rank_column(feature: str) -> str:
     return f"rank_{feature}"
 
 
-def criterion_ranks(features: DataFrame, by: tuple[str, ...] = ITEM_GROUP) -> DataFrame:
-    """Add ``rank_<feature>``: ascending mean-position rank within the item."""
-    return features.withColumns(
-        {rank_column(name): average_rank(name, by) for name, _ in CRITERIA}
-    )
+def criterion_ranks(features: DataFrame, by: tuple[str, ...] = ITEM_GROUP, method: str = "window") -> DataFrame:
+    """Add ``rank_<feature>``: ascending mean-position rank within the item.
+
+    ``method="distributed"`` ranks without a per-item window, for items whose
+    pairs do not fit one task.
+    """
+    if method == "distributed":
+        out = features
+        for name, _ in CRITERIA:
+            out = average_rank_distributed(out, name, by, False, rank_column(name))
+        return out
+    return features.withColumns({rank_column(name): average_rank(name, by) for name, _ in CRITERIA})
 
 
 def score_expression() -> Column:
@@ -40,15 +47,22 @@ def score_expression() -> Column:
     return total
 
 
-def composite_score(features: DataFrame, by: tuple[str, ...] = ITEM_GROUP) -> DataFrame:
+def composite_score(features: DataFrame, by: tuple[str, ...] = ITEM_GROUP, method: str = "window") -> DataFrame:
     """Features plus their within-item ranks and the composite ``score``."""
-    return criterion_ranks(features, by).withColumn("score", score_expression())
+    return criterion_ranks(features, by, method).withColumn("score", score_expression())
 
 
 def rank_in_item(
-    df: DataFrame, value: str, best_first: bool, by: tuple[str, ...] = ITEM_GROUP, name: str = "supplier_rank"
+    df: DataFrame,
+    value: str,
+    best_first: bool,
+    by: tuple[str, ...] = ITEM_GROUP,
+    name: str = "supplier_rank",
+    method: str = "window",
 ) -> DataFrame:
     """Rank ``value`` within the item; ``best_first`` gives the highest value rank 1."""
+    if method == "distributed":
+        return average_rank_distributed(df, value, by, best_first, name)
     return df.withColumn(name, average_rank(value, by, descending=best_first))
 
 

@@ -44,13 +44,13 @@ def unit_features(spark: SparkSession, data: "str | Sources", config: ShortlistC
 
 def scored_pairs(spark: SparkSession, data: "str | Sources", config: ShortlistConfig, all_units: bool = False) -> DataFrame:
     """Features, their within-item ranks and the composite score (null if a feature is null)."""
-    return composite_score(unit_features(spark, data, config, all_units))
+    return composite_score(unit_features(spark, data, config, all_units), method=config.rank_method)
 
 
 def shortlist_from_scores(scored: DataFrame, config: ShortlistConfig, value: str = "score") -> DataFrame:
     """Rank ``value`` among the item's pairs that have one, keep the top, publish columns."""
     eligible = scored.where(F.col(value).isNotNull())
-    ranked = rank_in_item(eligible, value, config.best_first)
+    ranked = rank_in_item(eligible, value, config.best_first, method=config.rank_method)
     return shortlist_rows(keep_top(ranked, config.k, config.ties), config.as_of)
 
 
@@ -79,7 +79,7 @@ def supplier_features(spark: SparkSession, data_dir: str, config: ShortlistConfi
 
 def feature_ranks(spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST) -> DataFrame:
     """Each feature's ascending mean-position rank within the item."""
-    ranked = criterion_ranks(unit_features(spark, data_dir, config))
+    ranked = criterion_ranks(unit_features(spark, data_dir, config), method=config.rank_method)
     return ranked.select("supplier_id", "item_id", *[rank_column(f) for f in FEATURES])
 
 
