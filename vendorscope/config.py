@@ -60,8 +60,8 @@ class ShortlistConfig:
     forest_trees: int = 100
     forest_depth: int = 8
     tree_depth: int = 10
-    max_bins: int = 64
-    tree_memory_mb: int = 128         # split-statistics buffer per task
+    max_bins: int = 32
+    tree_memory_mb: int | None = None  # split-statistics buffer per task; None sizes it from the heap
     boosting_rounds: int = 100
     boosting_depth: int = 3
     boosting_rate: float = 0.1

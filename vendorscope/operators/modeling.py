@@ -23,7 +23,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES, MODEL_NAMES, ShortlistConfig
@@ -37,8 +37,13 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR, handleInvalid="error")
 
 
-def estimators(config: ShortlistConfig) -> dict[str, Pipeline]:
-    """The four untrained pipelines, keyed by model name."""
+def estimators(config: ShortlistConfig, tree_memory_mb: int = 128) -> dict[str, Pipeline]:
+    """The four untrained pipelines, keyed by model name.
+
+    ``tree_memory_mb`` bounds the split statistics each task of a tree learner
+    allocates; ``config.tree_memory_mb`` overrides it when set.
+    """
+    memory = config.tree_memory_mb or tree_memory_mb
     common = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": "prediction"}
     regressors = {
         "random_forest": RandomForestRegressor(
@@ -49,7 +54,7 @@ def estimators(config: ShortlistConfig) -> dict[str, Pipeline]:
             impurity="variance",
             seed=config.seed,
             checkpointInterval=10,
-            maxMemoryInMB=config.tree_memory_mb,
+            maxMemoryInMB=memory,
             **common,
         ),
         "linear": LinearRegression(
@@ -61,7 +66,7 @@ def estimators(config: ShortlistConfig) -> dict[str, Pipeline]:
             impurity="variance",
             seed=config.seed,
             checkpointInterval=10,
-            maxMemoryInMB=config.tree_memory_mb,
+            maxMemoryInMB=memory,
             **common,
         ),
         "gradient_boosting": GBTRegressor(
@@ -72,7 +77,7 @@ def estimators(config: ShortlistConfig) -> dict[str, Pipeline]:
             maxBins=config.max_bins,
             seed=config.seed,
             checkpointInterval=10,
-            maxMemoryInMB=config.tree_memory_mb,
+            maxMemoryInMB=memory,
             **common,
         ),
     }
@@ -84,11 +89,27 @@ def training_layout(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
 
 
+def tree_memory_budget(spark: SparkSession) -> int:
+    """Split-statistics megabytes per task that the heap can hold for every concurrent task.
+
+    A quarter of the heap (local mode: the JVM's; cluster: ``spark.executor.memory``)
+    divided among the task slots, kept between 16 and 256 MB.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+        slots = sc.defaultParallelism
+    else:
+        heap_mb = sc._jvm.org.apache.spark.util.Utils.memoryStringToMb(spark.conf.get("spark.executor.memory", "1g"))
+        slots = int(spark.conf.get("spark.executor.cores", "1")) // int(spark.conf.get("spark.task.cpus", "1"))
+    return int(max(16, min(256, heap_mb / (4 * max(1, slots)))))
+
+
 def fit_models(
     train: DataFrame, config: ShortlistConfig, names: tuple[str, ...] = MODEL_NAMES
 ) -> dict[str, PipelineModel]:
     """Fit the named models on ``train`` (rows already laid out and persisted)."""
-    pipelines = estimators(config)
+    pipelines = estimators(config, tree_memory_budget(train.sparkSession))
     return {name: pipelines[name].fit(train) for name in names}
 
 
