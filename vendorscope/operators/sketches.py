@@ -12,7 +12,8 @@ Choice of method by group cardinality:
   quantile sketch (``percentile_approx``): bounded memory per group and
   partial aggregation before the shuffle.
 * Heavy suppliers need one count per supplier (combined map-side) and one
-  total, which enters the filter as a scalar subquery.
+  total, summed from those counts in a scalar subquery that reuses their
+  shuffle rather than reading the lines again.
 """
 
 from __future__ import annotations
@@ -40,8 +41,7 @@ def lead_days_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def heavy_suppliers(lines: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
     """Suppliers holding at least ``min_share_pct`` percent of all supplier lines."""
-    with_supplier = lines.where(F.col("supplier_id").isNotNull())
-    counts = with_supplier.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n"))
-    total = with_supplier.agg(F.count(F.lit(1))).scalar()
+    counts = lines.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
     share = (F.col("n") * F.lit(100.0) / total).alias("share_estimate")
     return counts.select("supplier_id", share).where(F.col("share_estimate") >= F.lit(min_share_pct))

@@ -14,6 +14,7 @@ from vendorscope.operators.features import null_feature_names
 from vendorscope.operators.positions import dense_codes, global_position
 from vendorscope.operators.scoring import ITEM_GROUP, rank_in_item
 from vendorscope.plans.shortlist import as_sources, scored_pairs, scoped_lines, unit_features
+from vendorscope.session import cut_lineage
 from vendorscope.sources.tables import load_purchases, load_suppliers
 
 # ---- data quality -----------------------------------------------------------
@@ -191,8 +192,12 @@ def lead_deviance(spark: SparkSession, data_dir: str, config: ShortlistConfig =
 
 
 def encode_ids(spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST) -> DataFrame:
-    """Dense zero-based supplier and item codes of the feature pairs, in numeric order."""
-    pairs = unit_features(spark, data_dir, config).select("supplier_id", "item_id")
+    """Dense zero-based supplier and item codes of the feature pairs, in numeric order.
+
+    The pairs are materialized once, so both code tables and the final join
+    read them instead of re-running the feature plan three times.
+    """
+    pairs = cut_lineage(unit_features(spark, data_dir, config).select("supplier_id", "item_id"))
     suppliers = dense_codes(pairs, "supplier_id", "supplier_code")
     items = dense_codes(pairs, "item_id", "item_code")
     return pairs.join(suppliers, "supplier_id").join(items, "item_id").select(
