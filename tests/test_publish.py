@@ -59,3 +59,19 @@ def test_refresh_cycle_replaces_every_unit(spark, sf001, scratch_dir):
     changes = {r["change"] for r in diff.collect()}
     assert changes <= {"added", "removed", "changed", "same"}
     assert path_exists(spark, target)
+
+
+def test_failed_replacement_keeps_the_staged_result(spark, scratch_dir):
+    import pytest
+
+    from vendorscope.session import workspace_path
+
+    new = _table(spark, [(144, 1, 100, 1.5, 2.0, T1)])
+    blocker = os.path.join(scratch_dir, "not_a_folder")
+    with open(blocker, "w") as handle:
+        handle.write("a plain file where the table should go")
+    with pytest.raises(RuntimeError, match="kept at") as failure:
+        replace_table(new, os.path.join(blocker, "table"))
+    staged = str(failure.value).rsplit("kept at ", 1)[1]
+    assert staged.startswith(workspace_path(spark, "staging"))
+    assert [tuple(r) for r in spark.read.parquet(staged).collect()] == [(144, 1, 100, 1.5, 2.0, T1)]

@@ -4,7 +4,8 @@ Neither plain Parquet nor JDBC overwrite is atomic, and a plan must never
 overwrite the table it is still reading.  Both sinks therefore compute the
 full result into a staging folder first and only then replace the target, so
 readers can at worst see the old table, then briefly an empty one, then the
-new one -- never a half-computed result.
+new one -- never a half-computed result.  A failed replacement keeps the
+staged result for recovery.
 """
 
 from __future__ import annotations
@@ -30,14 +31,20 @@ def _write(df: DataFrame, target: "str | JdbcSource") -> None:
 
 
 def replace_table(df: DataFrame, target: "str | JdbcSource") -> None:
-    """Replace ``target`` as a whole with ``df``, computing ``df`` completely first."""
+    """Replace ``target`` as a whole with ``df``, computing ``df`` completely first.
+
+    If the replacement itself fails, the complete result stays in the staging
+    folder named in the error, so a merge whose input was the old table can
+    still be recovered.
+    """
     spark = df.sparkSession
     staging = fresh_path(spark, "staging")
     df.write.mode("overwrite").parquet(staging)
     try:
         _write(spark.read.parquet(staging), target)
-    finally:
-        remove_path(spark, staging)
+    except Exception as err:
+        raise RuntimeError(f"replacing {target} failed; the full result is kept at {staging}") from err
+    remove_path(spark, staging)
 
 
 def merge_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str] = SHORTLIST_KEY) -> DataFrame:

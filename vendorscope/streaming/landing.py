@@ -109,8 +109,9 @@ def merge_into_partitions(new: DataFrame, table: str, columns: Sequence[str], pa
             .partitionBy(partition)
             .parquet(table)
         )
-    finally:
-        remove_path(spark, staging)
+    except Exception as err:
+        raise RuntimeError(f"merging into {table} failed; the merged partitions are kept at {staging}") from err
+    remove_path(spark, staging)
 
 
 def land_records(records: DataFrame, store: FeedStore) -> None:
