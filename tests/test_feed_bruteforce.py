@@ -13,7 +13,7 @@ PATTERN = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2}))?
 
 
 def parse(text):
-    """Reference parser: (ok, value)."""
+    """Plain-Python date-text parser: (ok, value)."""
     if text is None:
         return True, None
     m = PATTERN.match(text.strip(" "))
@@ -26,7 +26,7 @@ def parse(text):
         return False, None
 
 
-def reference(data_dir):
+def brute_force(data_dir):
     records = pd.read_parquet(f"{data_dir}/procurement_feed.parquet").drop_duplicates("feed_seq")
     good, bad = {}, {}
     for rec in records.to_dict("records"):
@@ -50,7 +50,7 @@ def store_root():
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_ingest_and_quarantine(spark, request, which, store_root):
     data_dir = request.getfixturevalue(which)
-    good, bad = reference(data_dir)
+    good, bad = brute_force(data_dir)
     store = f"{store_root}/{which}"
     landed = {r["feed_seq"]: r for r in feed.ingest_feed(spark, data_dir, store).collect()}
     quarantined = {r["feed_seq"]: r for r in feed.quarantine_feed(spark, data_dir, store).collect()}
@@ -68,7 +68,7 @@ def test_ingest_and_quarantine(spark, request, which, store_root):
 
 
 def test_batch_summary_and_late_lines(spark, sf001):
-    good, bad = reference(sf001)
+    good, bad = brute_force(sf001)
     raw = pd.read_parquet(f"{sf001}/procurement_feed.parquet")
     summary = {r["batch_id"]: r for r in feed.feed_batch_summary(spark, sf001).collect()}
     for batch, frame in raw.groupby("batch_id"):

@@ -1,4 +1,4 @@
-"""Column functions against Python references, including edge rows."""
+"""Column functions against plain-Python computations, including edge rows."""
 
 import datetime as dt
 import random
@@ -13,7 +13,7 @@ from vendorscope.functions.time import age_in_months, parse_date_text, recency_d
 
 
 def half_even(value: Fraction) -> float:
-    """Reference: round an exact rational half-to-even to 2 decimals."""
+    """Round an exact rational half-to-even to 2 decimals, in plain Python."""
     scaled = value * 100
     floor = scaled.numerator // scaled.denominator
     rem = scaled - floor

@@ -1,13 +1,12 @@
 """Run parameters of the shortlist jobs.
 
-The original job hard-codes its business unit, scope, cost unit, standard lead
-time, criteria signs, split and shortlist size; here they are fields of one
-immutable config.  Two presets exist:
+Business unit, scope, cost unit, standard lead time, criteria signs, split and
+shortlist size are fields of one immutable config.  Two presets exist:
 
 * ``BEST_FIRST`` (default): the highest score ranks first, ties keep every
   supplier whose mean rank is within ``k``, models are compared on held-out
   pairs and the winning model ranks the shortlist.
-* ``AS_WRITTEN``: the original wiring -- lowest score ranks first, only exact
+* ``AS_WRITTEN``: the legacy wiring -- lowest score ranks first, only exact
   ranks 1..k survive, R² is measured on all pairs and the forest's predictions
   always rank the shortlist.
 """

@@ -137,7 +137,7 @@ def shortlist_by_model(
     """Fit and compare four models, save the winner, shortlist by predictions.
 
     ``config.rank_with`` picks whose predictions rank the shortlist: the winner
-    or (as originally wired) always the forest.
+    or (legacy wiring) always the forest.
     """
     path = model_path or default_model_path(spark)
     trained = train(spark, data_dir, config)
@@ -148,7 +148,7 @@ def shortlist_by_model(
 
 
 def shortlist_by_model_as_written(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The model shortlist as originally wired (all-pair R², forest ranks ascending, exact ranks)."""
+    """The model shortlist with the legacy wiring (all-pair R², forest ranks ascending, exact ranks)."""
     return shortlist_by_model(spark, data_dir, AS_WRITTEN, model_path)
 
 

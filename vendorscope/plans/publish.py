@@ -67,7 +67,7 @@ def refresh_model_shortlist(
 def refresh_model_shortlist_as_written(
     spark: SparkSession, data: "str | Sources", target: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """The model cycle with the original wiring."""
+    """The model cycle with the legacy wiring."""
     return refresh_model_shortlist(spark, data, AS_WRITTEN, target, model_path)
 
 

@@ -94,7 +94,7 @@ def shortlist_by_score(spark: SparkSession, data_dir: str, config: ShortlistConf
 
 
 def shortlist_by_score_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score shortlist with the original wiring: lowest score first, exact ranks 1..k."""
+    """Score shortlist with the legacy wiring: lowest score first, exact ranks 1..k."""
     return shortlist_by_score(spark, data_dir, AS_WRITTEN)
 
 

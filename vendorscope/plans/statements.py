@@ -1,4 +1,4 @@
-"""Reference SQL statements (DuckDB dialect) stating what the jobs return.
+"""Independent SQL statements (DuckDB dialect) stating what the jobs return.
 
 Each ``<name>.sql`` beside the jobs is a self-contained statement over the
 tables registered as views under their own names.  A first line
