@@ -127,3 +127,13 @@ def test_exact_ties_rule(spark, tied, kept):
     df = spark.createDataFrame([(1, 1, s, 7.0) for s in range(tied)], "unit_id long, item_id long, supplier_id long, score double")
     ranked = rank_in_item(df, "score", False)
     assert keep_top(ranked, 3, "exact").count() == kept
+
+
+def test_all_units_contains_the_single_unit_run(spark, sf001):
+    from vendorscope.plans import shortlist
+
+    everyone = shortlist.shortlist_all_units(spark, sf001)
+    one = shortlist.shortlist_by_score(spark, sf001)
+    assert everyone.where("unit_id = 144").exceptAll(one).count() == 0
+    assert one.exceptAll(everyone.where("unit_id = 144")).count() == 0
+    assert everyone.select("unit_id").distinct().count() > 1

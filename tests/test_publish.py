@@ -3,7 +3,8 @@
 import datetime as dt
 import os
 
-from vendorscope.plans import publish
+from tests.sqlcheck import assert_same_rows
+from vendorscope.plans import publish, shortlist
 from vendorscope.session import path_exists
 from vendorscope.sources.schemas import SHORTLIST_SCHEMA
 from vendorscope.sources.sinks import classify_changes, merge_by_key, replace_table, upsert_table
@@ -75,3 +76,20 @@ def test_failed_replacement_keeps_the_staged_result(spark, scratch_dir):
     staged = str(failure.value).rsplit("kept at ", 1)[1]
     assert staged.startswith(workspace_path(spark, "staging"))
     assert [tuple(r) for r in spark.read.parquet(staged).collect()] == [(144, 1, 100, 1.5, 2.0, T1)]
+
+
+def test_upsert_cycle_on_published_copy(spark, sf001, scratch_dir):
+    base = Sources.from_dir(sf001)
+    target = os.path.join(scratch_dir, "supplier_rank")
+    spark.read.parquet(base.published).write.parquet(target)
+    before = load_published(spark, target).toPandas()
+    src = Sources(purchases=base.purchases, suppliers=base.suppliers, published=target)
+    fresh = shortlist.shortlist_by_score(spark, src).toPandas()
+    merged = publish.upsert_shortlist(spark, src).toPandas()
+    again = publish.upsert_shortlist(spark, src).toPandas()
+    key = ["item_id", "supplier_id"]
+    assert not merged.duplicated(key).any()
+    assert_same_rows(again, merged)
+    new_keys = set(map(tuple, fresh[key].values.tolist()))
+    kept = before[[k not in new_keys for k in map(tuple, before[key].values.tolist())]]
+    assert len(merged) == len(kept) + len(fresh)
