@@ -93,19 +93,18 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise ValueError(f"{what}: missing column(s) {', '.join(missing)}")
-    return df.select(
-        [F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
+    # One SQL projection instead of an expression object per column keeps
+    # plan building to a single call into the JVM.
+    return df.selectExpr(
+        *[f"CAST(`{present[f.name.lower()]}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
     )
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN with null in every double column."""
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
-    return df.select(
-        [
-            F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c)
-            for c in df.columns
-        ]
+    return df.selectExpr(
+        *[f"nanvl(`{c}`, CAST(NULL AS DOUBLE)) AS `{c}`" if c in doubles else f"`{c}`" for c in df.columns]
     )
 
 
