@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,6 +38,8 @@ def _norm(v):
         return round(float(v), 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (np.ndarray, list)):
         return tuple(_norm(x) for x in v)
     return v

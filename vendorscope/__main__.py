@@ -39,6 +39,7 @@ CONFIGURABLE = {
     "feature_matrix": reports.feature_matrix,
     "train_test_split": reports.train_test_split,
     "supplier_delivery_performance": reports.supplier_delivery_performance,
+    "item_price_trend": reports.item_price_trend,
     "predict_pairs": models.predict_pairs,
     "model_leaderboard": models.model_leaderboard,
     "model_feature_importance": models.model_feature_importance,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorscope.config import AS_WRITTEN, BEST_FIRST, FEATURES, MODEL_NAMES, ShortlistConfig
@@ -333,3 +333,34 @@ def supplier_delivery_performance(
             "full_receipt_share"
         ),
     )
+
+
+def item_price_trend(spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST) -> DataFrame:
+    """Quarterly unit price of every supplier of every item, and its change.
+
+    Over the scoped lines with a supplier, item, order date and price: per
+    (item, supplier, quarter of the order date) the lines and the exact mean
+    price (half-even, 2 decimals), and the change from that pair's previous
+    quarter with orders (null for its first).  Shows whether a supplier's
+    price advantage on an item holds over time.  The change looks back along
+    one pair's quarters only, so each window partition is a handful of rows.
+    """
+    lines = scoped_lines(spark, data_dir, config).where(
+        F.col("supplier_id").isNotNull()
+        & F.col("item_id").isNotNull()
+        & F.col("po_date").isNotNull()
+        & F.col("base_price").isNotNull()
+    )
+    quarterly = (
+        lines.select(
+            "item_id",
+            "supplier_id",
+            F.trunc(F.to_date("po_date"), "quarter").alias("quarter"),
+            micro_units("base_price").alias("price_u"),
+        )
+        .groupBy("item_id", "supplier_id", "quarter")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price_u").alias("price_sum"))
+        .select("item_id", "supplier_id", "quarter", "lines", mean_2dp_from_micros("price_sum", "lines").alias("mean_price"))
+    )
+    previous = F.lag("mean_price").over(Window.partitionBy("item_id", "supplier_id").orderBy("quarter"))
+    return quarterly.withColumn("price_change", F.round(F.col("mean_price") - previous, 2))
