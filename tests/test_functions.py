@@ -147,3 +147,10 @@ def test_micro_means_match_fractions(spark):
         vals = [Fraction(Decimal(repr(v))) for gg, v in rows if gg == g and v is not None]
         exp_mean = half_even(sum(vals) / len(vals)) if vals else None
         assert got[g] == (exp_mean, half_even(sum(vals, Fraction(0)))), g
+
+
+def test_ranks_are_doubles(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(0, 1.0), (0, 2.0)], "g long, v double")
+    assert isinstance(df.select(average_rank("v", ["g"]).alias("r")).schema["r"].dataType, T.DoubleType)

@@ -21,7 +21,7 @@ def average_rank(c: "Column | str", by: Sequence[str], descending: bool = False)
     if isinstance(c, str):
         # Written as SQL text: one call into the JVM instead of one per node.
         window = f"(PARTITION BY {', '.join(f'`{b}`' for b in by)} ORDER BY `{c}` {'DESC' if descending else 'ASC'} NULLS LAST)"
-        return F.expr(f"CASE WHEN `{c}` IS NOT NULL THEN (rank() OVER {window} + count(`{c}`) OVER {window}) / 2.0 END")
+        return F.expr(f"CASE WHEN `{c}` IS NOT NULL THEN (rank() OVER {window} + count(`{c}`) OVER {window}) / 2.0D END")
     order = c.desc_nulls_last() if descending else c.asc_nulls_last()
     w = Window.partitionBy(*by).orderBy(order)
     return F.when(c.isNotNull(), (F.rank().over(w) + F.count(c).over(w)) / F.lit(2.0))
