@@ -46,8 +46,9 @@ def default_model_path(spark: SparkSession) -> str:
 def _eligible(spark: SparkSession, data_dir: str, config: ShortlistConfig) -> DataFrame:
     cols = ["unit_id", *KEY, "score", "is_test", *feature_columns()]
     pairs = eligible_pairs(spark, data_dir, config).select(*cols)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(training_layout(pairs, partitions))
+    # One partition per core: MLlib runs hundreds of small jobs over this
+    # frame, and a fixed count keeps the layout the same in every job.
+    return cut_lineage(training_layout(pairs, spark.sparkContext.defaultParallelism))
 
 
 def train(
