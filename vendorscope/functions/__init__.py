@@ -13,7 +13,7 @@ from vendorscope.functions.numeric import (
     qty_deviance_micros,
     round_2dp_from_micros,
 )
-from vendorscope.functions.ranking import average_rank
+from vendorscope.functions.ranking import average_rank, average_rank_distributed
 from vendorscope.functions.time import (
     age_in_months,
     floor_div,
@@ -37,6 +37,7 @@ __all__ = [
     "qty_deviance_micros",
     "round_2dp_from_micros",
     "average_rank",
+    "average_rank_distributed",
     "age_in_months",
     "floor_div",
     "micros_between",

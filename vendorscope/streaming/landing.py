@@ -157,6 +157,7 @@ def read_history(spark: SparkSession, store: FeedStore) -> DataFrame:
 
 
 def _empty(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """An empty table with the named feed, purchase-line or quarantine columns."""
     known = {f.name: f for f in PURCHASE_LINE_SCHEMA.fields}
     known.update({f.name: f for f in FEED_SCHEMA.fields if f.name in ("feed_seq", "batch_id", "arrived_at")})
     extra = {
