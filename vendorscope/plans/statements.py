@@ -34,7 +34,8 @@ def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Statements of jobs; names starting with ``_`` are shared building blocks."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def statement(name: str) -> str:
