@@ -5,7 +5,7 @@ import os
 
 from tests.sqlcheck import assert_same_rows
 from vendorscope.plans import publish, shortlist
-from vendorscope.session import path_exists
+from vendorscope.session import path_exists, workspace_path
 from vendorscope.sources.schemas import SHORTLIST_SCHEMA
 from vendorscope.sources.sinks import classify_changes, merge_by_key, replace_table, upsert_table
 from vendorscope.sources.tables import Sources, load_published
@@ -33,10 +33,13 @@ def test_replace_is_whole_and_idempotent(spark, scratch_dir):
     target = os.path.join(scratch_dir, "published")
     _table(spark, [(145, 9, 900, 1.0, 1.0, T0)]).write.parquet(target)
     new = _table(spark, [(144, 1, 100, 1.5, 2.0, T1)])
+    staging = workspace_path(spark, "staging").replace("file:", "")
+    before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
     replace_table(new, target)
     replace_table(new, target)
     assert [tuple(r) for r in load_published(spark, target).collect()] == [(144, 1, 100, 1.5, 2.0, T1)]
-    assert not [p for p in os.listdir(scratch_dir) if p != "published"]
+    after = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    assert after <= before
 
 
 def test_classify_and_merge(spark):
