@@ -158,3 +158,19 @@ def test_running_totals_match_batch(spark, scratch_dir):
     start_running_totals(spark, feed, store, activity).awaitTermination()
     rows = {(r["unit_id"], r["supplier_id"]): r for r in current_totals(spark, purchases, store, activity).collect()}
     assert rows[(144, 1)]["lines"] == history.where("supplier_id = 1").count()
+
+
+def test_continuous_landing_with_a_processing_time_trigger(spark, scratch_dir):
+    b1, b2, _ = batch_records()
+    feed = os.path.join(scratch_dir, "feed")
+    write_feed_file(feed, "001.parquet", b1)
+    store = FeedStore(os.path.join(scratch_dir, "store"))
+    query = start_landing(spark, feed, store, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_feed_file(feed, "002.parquet", b2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["feed_seq"] for r in read_landed(spark, store).collect()) == [1, 2, 6]
+    assert sorted(r["feed_seq"] for r in read_quarantine(spark, store).collect()) == [3, 4, 5]
