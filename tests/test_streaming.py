@@ -174,3 +174,25 @@ def test_continuous_landing_with_a_processing_time_trigger(spark, scratch_dir):
         query.stop()
     assert sorted(r["feed_seq"] for r in read_landed(spark, store).collect()) == [1, 2, 6]
     assert sorted(r["feed_seq"] for r in read_quarantine(spark, store).collect()) == [3, 4, 5]
+
+
+def test_refresh_on_arrival_survives_a_restart(spark, scratch_dir):
+    purchases, suppliers = _world(scratch_dir)
+    b1, b2, b3 = batch_records()
+    feed = os.path.join(scratch_dir, "feed")
+    target = os.path.join(scratch_dir, "published")
+    config = BEST_FIRST.replace(as_of=dt.datetime(2025, 1, 4))
+    store = FeedStore(os.path.join(scratch_dir, "store"))
+    write_feed_file(feed, "001.parquet", b1)
+    start_refresh_on_arrival(spark, feed, purchases, suppliers, target, store, config).awaitTermination()
+    write_feed_file(feed, "002.parquet", b2 + b1)
+    write_feed_file(feed, "003.parquet", b3)
+    start_refresh_on_arrival(spark, feed, purchases, suppliers, target, store, config).awaitTermination()
+    published = {tuple(r) for r in load_published(spark, target).collect()}
+
+    records = spark.read.parquet(feed)
+    good = feed_ops.accepted(feed_ops.parse_records(feed_ops.one_per_record(records)))
+    all_lines = spark.read.parquet(purchases).unionByName(good.drop("feed_seq", "batch_id", "arrived_at"))
+    scoped = filter_scope(all_lines.where("unit_id = 144"), 1, 11)
+    scored = composite_score(build_features(scoped, load_suppliers(spark, suppliers, 144), config.as_of))
+    assert published == {tuple(r) for r in shortlist_from_scores(scored, config).collect()}
