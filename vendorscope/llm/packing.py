@@ -31,10 +31,10 @@ PIECES = (
 
 def project_text(text: str | None) -> np.ndarray:
     """Coordinates in [0, 2**BITS) of a text; texts under three bytes share the centre."""
-    codes = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
+    codes = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint16)
     if len(codes) < 3:
         return np.full(DIMENSIONS, 1 << (BITS - 1), dtype=np.int64)
-    hashed = (codes[:-2] * 0x9E3779B1 + codes[1:-1] * 0x85EBCA6B + codes[2:] * 0xC2B2AE35).astype(np.uint32) >> 20
+    hashed = (codes[:-2] * np.uint16(40503) + codes[1:-1] * np.uint16(30011) + codes[2:] * np.uint16(52711)) >> 4
     counts = np.bincount(hashed, minlength=_BUCKETS)
     # A projected unit vector stays within a few units of zero.
     point = counts @ _PROJECTION / np.linalg.norm(counts)

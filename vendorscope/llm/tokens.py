@@ -34,6 +34,11 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # New words are encoded joined, which costs far less than one by one.  The
+        # mark between them must be a single id that no neighbour merges with.
+        self._mark, self._mark_id = next(
+            (mark, found[0]) for mark in ("\n", " | ") if len(found := self._library_ids(mark)) == 1
+        )
         self._cached_words = cached_words
         self._ids: dict[str, bytes] = {}
 
@@ -53,13 +58,29 @@ class WordEncoder:
         if len(self._ids) > self._cached_words:
             self._ids.clear()
         parts = [_WORD_START.split(text) for text in texts]
-        new = list(set().union(*parts) - self._ids.keys())
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(encoded.ids, dtype=ID_TYPE).tobytes()
+        self._learn(set().union(*parts) - self._ids.keys())
         look_up = self._ids.__getitem__
         for words in parts:
             yield b"".join(map(look_up, words))
 
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: set[str]) -> None:
+        sign = self._mark.strip(" ")
+        # Words with further white space at either end could run into the mark.
+        plain = [word for word in words if word and sign not in word and word.strip() == word.removeprefix(" ")]
+        for at in range(0, len(plain), 10_000):
+            group = plain[at : at + 10_000]
+            ids = np.array(self._library_ids("".join(word + self._mark for word in group)), dtype=ID_TYPE)
+            ends = np.flatnonzero(ids == self._mark_id).tolist()
+            raw, width, start = ids.tobytes(), ID_TYPE.itemsize, 0
+            for word, end in zip(group, ends, strict=True):
+                self._ids[word] = raw[start * width : end * width]
+                start = end + 1
+        for word in words - self._ids.keys():
+            self._ids[word] = np.array(self._library_ids(word), dtype=ID_TYPE).tobytes()
+
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
