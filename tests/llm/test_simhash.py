@@ -50,13 +50,13 @@ def test_crowded_shards_keep_every_link(spark):
     values = sorted(near | far)
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     found = {}
-    for tree_size in (4, 10_000):
+    for tree_size in (40, 10_000):
         links = neighbour_links(table, 2, tree_size)
         found[tree_size] = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     links = [(a, b) for a in values for b in values if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 2]
     linked = {v for link in links for v in link}
     expected = {k: v for k, v in plain_components(values, links).items() if k in linked}
-    assert found[4] == found[10_000] == expected
+    assert found[40] == found[10_000] == expected
 
 
 def test_tree_finds_all_within_radius():

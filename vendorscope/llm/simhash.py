@@ -110,10 +110,12 @@ def tree_links(members: list[int], radius: int) -> list[tuple[int, int]]:
 
 
 def _bit_groups(fixed: int, count: int) -> list[int]:
-    """``fixed`` extended by each of ``count`` disjoint groups of the bits that it leaves free."""
+    """``fixed`` extended by each of ``count`` disjoint groups of the bits that it leaves free.
+
+    Neighbouring bits go to different groups, so that bits which vary together are spread evenly.
+    """
     free = [bit for bit in range(BITS) if not fixed >> bit & 1]
-    groups = (free[i * len(free) // count : (i + 1) * len(free) // count] for i in range(count))
-    return [fixed | sum(1 << bit for bit in group) for group in groups]
+    return [fixed | sum(1 << bit for bit in free[i::count]) for i in range(count)]
 
 
 def _signed(value: int) -> int:
@@ -126,16 +128,16 @@ def neighbour_links(fingerprints: DataFrame, max_bits: int, tree_size: int = 204
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     masks, shards = [0], []
     while True:
-        finer = {mask: _bit_groups(mask, max_bits + 1) for mask in masks}
-        masks = sorted({mask for group in finer.values() for mask in group})
+        finer = {mask: _bit_groups(mask & 0xFFFFFFFFFFFFFFFF, max_bits + 1) for mask in masks}
         choices = F.create_map(*[
             part for mask, group in finer.items()
-            for part in (F.lit(_signed(mask)).cast("long"), F.array(*[F.lit(_signed(m)).cast("long") for m in group]))
+            for part in (F.lit(mask).cast("long"), F.array(*[F.lit(_signed(m)).cast("long") for m in group]))
         ])
         dealt = pending.select("fingerprint", F.explode(choices[F.col("mask")]).alias("mask"))
         dealt = dealt.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = cut_lineage(dealt.groupBy(*shard).count().where(F.col("count") > tree_size).select(*shard))
-        if crowded.isEmpty():
+        masks = [row["mask"] for row in crowded.select("mask").distinct().collect()]
+        if not masks:
             shards.append(dealt)
             break
         shards.append(dealt.join(crowded, shard, "left_anti"))
