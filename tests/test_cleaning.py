@@ -35,16 +35,3 @@ def test_first_row_wins_even_when_copies_disagree(spark, odd):
     for r in suppliers.collect():
         smallest[r["supplier_id"]] = min(smallest.get(r["supplier_id"], r["row_seq"]), r["row_seq"])
     assert kept == smallest
-
-
-def test_project_lines_names_missing_columns(spark, odd):
-    import pytest
-
-    from vendorscope.operators.cleaning import BUSINESS_COLUMNS, FEATURE_INPUT_COLUMNS, project_lines
-    from vendorscope.sources.tables import load_purchases
-
-    lines = load_purchases(spark, f"{odd}/procurement_info.parquet")
-    assert project_lines(lines).columns == list(BUSINESS_COLUMNS)
-    assert project_lines(project_lines(lines), FEATURE_INPUT_COLUMNS).columns == list(FEATURE_INPUT_COLUMNS)
-    with pytest.raises(ValueError, match="lead_days"):
-        project_lines(lines.drop("lead_days"))

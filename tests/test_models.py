@@ -76,3 +76,11 @@ def test_feature_importance_sums_to_one(spark, sf001):
         assert sorted(r["feature"] for r in model_rows) == sorted(FEATURES)
         assert abs(sum(r["importance"] for r in model_rows) - 1.0) < 1e-9
         assert sorted(r["rank"] for r in model_rows) == list(range(1, 10))
+
+
+def test_unit_without_pairs_gives_empty_results(spark, sf001, scratch_dir):
+    nobody = BEST_FIRST.replace(unit_id=999)
+    assert models.fit_linear(spark, sf001, nobody).count() == 0
+    assert models.predict_pairs(spark, sf001, nobody).count() == 0
+    assert models.save_best_model(spark, sf001, nobody, f"{scratch_dir}/model").count() == 0
+    assert models.shortlist_by_model(spark, sf001, nobody, f"{scratch_dir}/model").count() == 0

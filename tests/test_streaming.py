@@ -196,3 +196,29 @@ def test_refresh_on_arrival_survives_a_restart(spark, scratch_dir):
     scoped = filter_scope(all_lines.where("unit_id = 144"), 1, 11)
     scored = composite_score(build_features(scoped, load_suppliers(spark, suppliers, 144), config.as_of))
     assert published == {tuple(r) for r in shortlist_from_scores(scored, config).collect()}
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_deliveries_of_only_good_or_only_bad_records(spark, scratch_dir, order):
+    good = [feed_record(1, 1, supplier=1, item=10, po_date="2024-12-01", issue="2024-12-20")]
+    bad = [feed_record(2, 2, supplier=1, item=10, po_date="x", issue="2024-12-20")]
+    feed, store = os.path.join(scratch_dir, "feed"), FeedStore(os.path.join(scratch_dir, "store"))
+    for i in order:
+        write_feed_file(feed, f"{i}.parquet", (good, bad)[i])
+        start_landing(spark, feed, store).awaitTermination()
+        assert read_quarantine(spark, store).count() + read_landed(spark, store).count() == 1 + (i != order[0])
+    assert [r["feed_seq"] for r in read_landed(spark, store).collect()] == [1]
+    assert [r["feed_seq"] for r in read_quarantine(spark, store).collect()] == [2]
+
+
+def test_totals_count_late_deliveries_once_and_hold_large_sums(spark, scratch_dir):
+    purchases, _ = _world(scratch_dir)
+    feed, store = os.path.join(scratch_dir, "feed"), FeedStore(os.path.join(scratch_dir, "store"))
+    lines = [feed_record(i, i, supplier=9, item=10, po_date="2024-12-01", issue="2024-12-20", price=8e12) for i in (1, 2, 3)]
+    recent, late = lines[:2], {**lines[2], "arrived_at": lines[2]["arrived_at"] - dt.timedelta(days=300)}
+    write_feed_file(feed, "1.parquet", recent)
+    start_running_totals(spark, feed, store, PairProfile()).awaitTermination()
+    write_feed_file(feed, "2.parquet", [late, recent[0]])
+    start_running_totals(spark, feed, store, PairProfile()).awaitTermination()
+    row = current_totals(spark, purchases, store, PairProfile()).where("supplier_id = 9").first()
+    assert (row["lines"], row["price_sum"]) == (3, 2.4e13)

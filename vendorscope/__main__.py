@@ -97,6 +97,8 @@ def main(argv: list[str] | None = None) -> None:
             config = config.replace(unit_id=args.unit)
         if args.as_of is not None:
             config = config.replace(as_of=args.as_of)
+        elif args.job == "refresh_on_arrival":
+            config = config.replace(as_of=feed.FEED_AS_OF)
         result = CONFIGURABLE[args.job](spark, data, config)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

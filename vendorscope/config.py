@@ -56,6 +56,7 @@ class ShortlistConfig:
     rank_method: str = "window"       # "window" or "distributed" (items too big for one task)
     seed: int = 42
     test_share: tuple[int, int] = (1, 5)   # held out when h % 5 < 1
+    training_partitions: int = 8      # layout of the training pairs, which the fitted trees depend on
     forest_trees: int = 100
     forest_depth: int = 8
     tree_depth: int = 10

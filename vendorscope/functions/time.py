@@ -52,15 +52,15 @@ def recency_days(issued: "Column | str", as_of: Column) -> Column:
 
 # A date text: four-digit year, one- or two-digit month and day, optionally one
 # space and a two-digit HH:MM:SS time.
-DATE_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+DATE_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def parse_date_text(text: "Column | str") -> Column:
     """Read a date text as a naive timestamp, or null when it is not valid.
 
     Surrounding spaces are ignored.  The text must match ``DATE_TEXT_PATTERN``
-    and name a real calendar date and time of day (no Feb 30, no hour 24, no
-    second 60).  A null text gives null; callers tell null apart from invalid.
+    and name a real calendar date and time of day (no year 0, no Feb 30, no
+    hour 24, no second 60).  A null text gives null; callers tell null apart from invalid.
     """
     t = F.trim(_col(text))
     matched = t.rlike(DATE_TEXT_PATTERN)
@@ -72,7 +72,7 @@ def parse_date_text(text: "Column | str") -> Column:
     hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
     minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
     second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    in_range = (part(1) != F.lit("0000")) & (hour <= 23) & (minute <= 59) & (second <= 59)
     stamp = F.try_make_timestamp_ntz(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second
     )

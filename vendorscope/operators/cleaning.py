@@ -41,27 +41,6 @@ def clean_suppliers(suppliers: DataFrame) -> DataFrame:
     return keep_first(drop_if_present(suppliers, "bin"), ["unit_id", "supplier_id"], ["row_seq"])
 
 
-# The 22 business columns of a purchase line that the shortlist jobs carry, in
-# extract order, and the 8 of them the features read.
-BUSINESS_COLUMNS: tuple[str, ...] = (
-    "supplier_id", "supplier_name", "po_no", "po_id", "item_id", "item_name", "currency_code",
-    "po_net_value", "total_amount", "total_qty", "uom_name", "base_price", "order_qty", "final_price",
-    "reference_qty", "receive_qty", "rest_qty", "po_date", "issue_date", "transaction_qty",
-    "transaction_value", "lead_days",
-)
-FEATURE_INPUT_COLUMNS: tuple[str, ...] = (
-    "supplier_id", "item_id", "base_price", "order_qty", "receive_qty", "po_date", "issue_date", "lead_days",
-)
-
-
-def project_lines(df: DataFrame, cols=BUSINESS_COLUMNS) -> DataFrame:
-    """Narrow lines to ``cols``; unlike a plain select, names every missing column."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing column(s): {', '.join(missing)}")
-    return df.select(*cols)
-
-
 def filter_scope(lines: DataFrame, item_type_id: int, purchase_org_id: int) -> DataFrame:
     """Lines of one item type and purchasing organization; null fails both tests."""
     return lines.where(

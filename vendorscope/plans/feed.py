@@ -36,7 +36,7 @@ def _store(spark: SparkSession, src: Sources, store: "FeedStore | str | None") -
         return store
     if isinstance(store, str):
         return FeedStore(store)
-    return FeedStore.for_feed(spark, src.feed)
+    return FeedStore.for_feed(spark, src.feed, src.purchases)
 
 
 def _land(spark: SparkSession, src: Sources, store: FeedStore) -> None:

@@ -46,16 +46,21 @@ def default_model_path(spark: SparkSession) -> str:
 def _eligible(spark: SparkSession, data_dir: str, config: ShortlistConfig) -> DataFrame:
     cols = ["unit_id", *KEY, "score", "is_test", *feature_columns()]
     pairs = eligible_pairs(spark, data_dir, config).select(*cols)
-    # One partition per core: MLlib runs hundreds of small jobs over this
-    # frame, and a fixed count keeps the layout the same in every job.
-    return cut_lineage(training_layout(pairs, spark.sparkContext.defaultParallelism))
+    # MLlib's samples depend on the layout, so the partition count comes from
+    # the configuration and not from the cores that happen to be there.
+    return cut_lineage(training_layout(pairs, config.training_partitions))
 
 
 def train(
     spark: SparkSession, data_dir: str, config: ShortlistConfig = BEST_FIRST, names: tuple[str, ...] = MODEL_NAMES
 ) -> TrainedModels:
-    """Fit the named models on the training pairs and predict every eligible pair."""
+    """Fit the named models on the training pairs and predict every eligible pair.
+
+    Without a training pair there are no models and every prediction is null.
+    """
     eligible = _eligible(spark, data_dir, config)
+    if eligible.where(~F.col("is_test")).isEmpty():
+        return TrainedModels(eligible.withColumns({f"pred_{n}": F.lit(None).cast("double") for n in names}), {})
     training = eligible.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = fit_models(training, config, names)
@@ -106,7 +111,10 @@ def model_leaderboard(spark: SparkSession, data_dir: str, config: ShortlistConfi
     return leaderboard(r2, "r2_test", MODEL_NAMES).select("model", "r2_all", "r2_test", "position", "is_best")
 
 
-def _select_and_save(trained: TrainedModels, config: ShortlistConfig, model_path: str) -> tuple[str, float | None]:
+def _select_and_save(trained: TrainedModels, config: ShortlistConfig, model_path: str) -> tuple[str | None, float | None]:
+    """Save the best model and name it; with no models, keep what is stored."""
+    if not trained.models:
+        return None, None
     r2_col = "r2_test" if config.evaluate_on == "test" else "r2_all"
     best = choose_model(_r2(trained), r2_col).first()
     name = best["model"]
@@ -120,7 +128,7 @@ def save_best_model(
     """Fit all four, persist the winner (replacing the stored model) and name it."""
     path = model_path or default_model_path(spark)
     name, r2 = _select_and_save(train(spark, data_dir, config), config, path)
-    return spark.createDataFrame([(name, r2)], "model string, r2 double")
+    return spark.createDataFrame([(name, r2)] if name else [], "model string, r2 double")
 
 
 def predict_with_saved_model(
@@ -143,7 +151,7 @@ def shortlist_by_model(
     path = model_path or default_model_path(spark)
     trained = train(spark, data_dir, config)
     winner, _ = _select_and_save(trained, config, path)
-    ranking_model = winner if config.rank_with == "best" else "random_forest"
+    ranking_model = winner if winner and config.rank_with == "best" else "random_forest"
     ranked = rank_in_item(trained.scored, f"pred_{ranking_model}", config.best_first)
     return shortlist_rows(keep_top(ranked, config.k, config.ties), config.as_of)
 
@@ -163,7 +171,7 @@ def model_feature_importance(spark: SparkSession, data_dir: str, config: Shortli
     names = ("random_forest", "decision_tree", "gradient_boosting")
     trained = train(spark, data_dir, config, names)
     rows = []
-    for name in names:
+    for name in trained.models:
         weights = trained.models[name].stages[-1].featureImportances.toArray()
         rows.extend((name, feature, float(weight)) for feature, weight in zip(FEATURES, weights))
     table = spark.createDataFrame(rows, "model string, feature string, importance double")

@@ -2,24 +2,24 @@
 
 Layout of a feed store (all under one root on shared storage)::
 
-    history/base/                 the purchase extract the history starts from
-    history/landed/batch_id=N/    accepted records of delivery batch N
-    quarantine/batch_id=N/        rejected records of delivery batch N
-    _checkpoints/<query>/         stream progress
-
-Each micro-batch is merged into the delivery-batch partitions it touches: the
-existing rows of those partitions (found by dynamic partition pruning) and the
-new records are unioned, reduced to one row per ``feed_seq`` and written back
-with a dynamic partition overwrite, through a staging folder because the plan
-reads the partitions it replaces.  Replaying a micro-batch after a failure,
-re-delivered batches and restarts therefore never add a record twice and never
-drop one.
+    history/base/                            the purchase extract the history starts from
+    history/landed/delivery=D/batch_id=N/    accepted records that micro-batch D brought
+    quarantine/delivery=D/batch_id=N/        rejected records that micro-batch D brought
+    totals/<name>/                           running totals, of the extract and by micro-batch
+    _checkpoints/<query>/                    stream progress
+
+A micro-batch writes only its own ``delivery`` folder and leaves out records that
+other deliveries have landed before.  To find those it reads just the partitions
+of the delivery batches that it holds.  After a failure the stream repeats the
+micro-batch, which writes the same folder anew; what landed earlier is never
+rewritten, so nothing is added twice and nothing is lost.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vendorscope.session import fresh_path, path_exists, remove_path, workspace_path
+from vendorscope.session import path_exists, workspace_path
 from vendorscope.sources.schemas import FEED_SCHEMA, PURCHASE_LINE_COLUMNS, PURCHASE_LINE_SCHEMA
 from vendorscope.sources.tables import load_purchases
 from vendorscope.streaming.feed import (
@@ -41,6 +41,7 @@ from vendorscope.streaming.feed import (
     rejected,
 )
 
+DELIVERY = "delivery"
 HISTORY_COLUMNS = (*PURCHASE_LINE_COLUMNS, "feed_seq", "batch_id")
 
 
@@ -67,9 +68,9 @@ class FeedStore:
         return f"{self.root}/totals/{name}"
 
     @classmethod
-    def for_feed(cls, spark: SparkSession, feed_path: str) -> "FeedStore":
-        """The store of one feed under the session's shared workspace."""
-        digest = hashlib.md5(feed_path.encode()).hexdigest()[:16]
+    def for_feed(cls, spark: SparkSession, feed_path: str, purchases_source: object = "") -> "FeedStore":
+        """The store of one feed and the extract it adds to, under the session's shared workspace."""
+        digest = hashlib.md5(f"{feed_path}\n{purchases_source}".encode()).hexdigest()[:16]
         return cls(workspace_path(spark, "feeds", digest))
 
 
@@ -83,43 +84,37 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def _read_partitioned(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame | None:
+def _read_landed(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """All records of a landed table; the declared schema also covers deliveries without any."""
+    schema = _schema(columns)
     if not path_exists(spark, table):
-        return None
-    df = spark.read.parquet(table).withColumn("batch_id", F.col("batch_id").cast("long"))
-    return df.select(*columns)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
-def merge_into_partitions(new: DataFrame, table: str, columns: Sequence[str], partition: str = "batch_id") -> None:
-    """Merge ``new`` into the ``partition`` partitions of ``table`` it touches, one row per feed_seq."""
+def add_delivery(new: DataFrame, table: str, columns: Sequence[str], delivery: str) -> None:
+    """Write the records of ``new`` that no other delivery has landed as ``delivery``, replacing an unfinished attempt."""
     spark = new.sparkSession
-    fresh = new.select(*columns)
-    existing = _read_partitioned(spark, table, columns)
-    if existing is not None:
-        touched = existing.join(fresh.select(partition).distinct(), partition, "left_semi")
-        fresh = touched.unionByName(fresh)
-    merged = fresh.dropDuplicates([FEED_KEY])
-    staging = fresh_path(spark, "staging")
-    merged.write.parquet(staging)
-    try:
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(table)
-        )
-    except Exception as err:
-        raise RuntimeError(f"merging into {table} failed; the merged partitions are kept at {staging}") from err
-    remove_path(spark, staging)
-
-
-def land_records(records: DataFrame, store: FeedStore) -> None:
-    """Land one delivery of raw feed records: accepted to history, rejected to quarantine."""
+    batches = [row["batch_id"] for row in new.select("batch_id").distinct().collect()]
+    landed = _read_landed(spark, table, (*columns, DELIVERY))
+    known = landed.where(F.col("batch_id").isin(batches) & (F.col(DELIVERY) != delivery)).select(FEED_KEY)
+    fresh = new.select(*columns).join(known, FEED_KEY, "left_anti").select(*columns)
+    # One file per delivery batch, more only where a batch is large.
+    fresh.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "batch_id"
+    ).parquet(f"{table}/{DELIVERY}={delivery}")
+
+
+def land_records(records: DataFrame, store: FeedStore, delivery: str | None = None) -> None:
+    """Land raw feed records: accepted to history, rejected to quarantine.
+
+    Repeating a ``delivery`` replaces what it landed; without a name it is a new one.
+    """
+    delivery = delivery or uuid.uuid4().hex
     parsed = parse_records(one_per_record(records)).persist()
     try:
-        merge_into_partitions(accepted(parsed), store.history_landed, ACCEPTED_COLUMNS)
-        merge_into_partitions(rejected(parsed), store.quarantine, QUARANTINE_COLUMNS)
+        add_delivery(accepted(parsed), store.history_landed, ACCEPTED_COLUMNS, delivery)
+        add_delivery(rejected(parsed), store.quarantine, QUARANTINE_COLUMNS, delivery)
     finally:
         parsed.unpersist()
 
@@ -136,37 +131,31 @@ def bootstrap_history(spark: SparkSession, purchases_source: str, store: FeedSto
 
 def read_landed(spark: SparkSession, store: FeedStore) -> DataFrame:
     """Accepted feed records, one per feed_seq, in the accepted-record schema."""
-    landed = _read_partitioned(spark, store.history_landed, ACCEPTED_COLUMNS)
-    if landed is None:
-        return _empty(spark, ACCEPTED_COLUMNS)
-    return landed
+    return _read_landed(spark, store.history_landed, ACCEPTED_COLUMNS)
+
+
+def read_deliveries(spark: SparkSession, store: FeedStore) -> DataFrame:
+    """Accepted feed records with the delivery that landed them."""
+    return _read_landed(spark, store.history_landed, (*ACCEPTED_COLUMNS, DELIVERY))
 
 
 def read_quarantine(spark: SparkSession, store: FeedStore) -> DataFrame:
-    table = _read_partitioned(spark, store.quarantine, QUARANTINE_COLUMNS)
-    return table if table is not None else _empty(spark, QUARANTINE_COLUMNS)
+    return _read_landed(spark, store.quarantine, QUARANTINE_COLUMNS)
 
 
 def read_history(spark: SparkSession, store: FeedStore) -> DataFrame:
     """The purchase history: base extract plus every landed record."""
     base = spark.read.parquet(store.history_base).select(*HISTORY_COLUMNS)
-    landed = _read_partitioned(spark, store.history_landed, ACCEPTED_COLUMNS)
-    if landed is None:
-        return base
-    return base.unionByName(landed.select(*HISTORY_COLUMNS))
+    return base.unionByName(read_landed(spark, store).select(*HISTORY_COLUMNS))
 
 
-def _empty(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """An empty table with the named feed, purchase-line or quarantine columns."""
+def _schema(columns: Sequence[str]) -> T.StructType:
+    """Types of the named feed, purchase-line, quarantine or partition columns."""
     known = {f.name: f for f in PURCHASE_LINE_SCHEMA.fields}
     known.update({f.name: f for f in FEED_SCHEMA.fields if f.name in ("feed_seq", "batch_id", "arrived_at")})
-    extra = {
-        "reason": T.StructField("reason", T.StringType()),
-        "po_date_text": T.StructField("po_date_text", T.StringType()),
-        "issue_date_text": T.StructField("issue_date_text", T.StringType()),
-    }
-    known.update(extra)
-    return spark.createDataFrame([], T.StructType([known[c] for c in columns]))
+    texts = ("reason", "po_date_text", "issue_date_text", DELIVERY)
+    known.update({name: T.StructField(name, T.StringType()) for name in texts})
+    return T.StructType([known[c] for c in columns])
 
 
 def start_landing(
@@ -187,7 +176,7 @@ def start_landing(
     stream = feed_stream(spark, folder, glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        land_records(batch, store)
+        land_records(batch, store, f"{query_name}-{epoch_id:09d}")
         if on_landed is not None:
             on_landed(batch.sparkSession, epoch_id)
 

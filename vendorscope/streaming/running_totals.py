@@ -1,13 +1,9 @@
 """Running totals per supplier-item and per supplier, kept as lines arrive.
 
-The feed side is a stateful Structured Streaming aggregation: records are
-de-duplicated on (feed_seq, arrived_at) under a watermark -- copies share both,
-so the dedup state is evicted once a delivery is older than the watermark --
-and summed per key, as exact whole millionths in longs, in Spark's
-checkpointed state store.  Each trigger writes
-the keys it changed (update mode) to an epoch of a changelog table; the
-current state is the latest epoch's row per key.  Totals of the purchase
-extract are added at read time, so the extract is never replayed.
+Every landed delivery gets a small table of partial counts and exact sums per key,
+written once it has landed; the purchase extract gets one too, on first use.  The
+current totals combine these tables, so they count each landed record once however
+late it arrives, and reading them scans no purchase lines.
 """
 
 from __future__ import annotations
@@ -21,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vendorscope.functions.numeric import MICROS, micro_units
 from vendorscope.session import path_exists
 from vendorscope.sources.tables import load_purchases
-from vendorscope.streaming.feed import accepted, feed_stream, parse_records
-from vendorscope.streaming.landing import FeedStore, stream_location
+from vendorscope.streaming.landing import DELIVERY, FeedStore, read_deliveries, start_landing
 
 
 def from_micros(total: Column) -> Column:
@@ -30,6 +25,11 @@ def from_micros(total: Column) -> Column:
     return (total.cast("decimal(38,0)") / F.lit(MICROS)).cast("double")
 
 
+def _sum(column: str) -> Column:
+    """Exact sum in whole millionths, wide enough for any number of lines."""
+    return F.sum(micro_units(column).cast("decimal(20,0)"))
+
+
 class TotalsSpec:
     """Keys, partial aggregates, and how partial results combine into final columns."""
 
@@ -53,8 +53,8 @@ class PairProfile(TotalsSpec):
         return [
             F.count(F.lit(1)).alias("lines"),
             F.count("po_id").alias("po_lines"),
-            F.sum(micro_units("receive_qty")).alias("received"),
-            F.sum(micro_units("base_price")).alias("price_sum"),
+            _sum("receive_qty").alias("received"),
+            _sum("base_price").alias("price_sum"),
             F.count("base_price").alias("price_count"),
             F.max("issue_date").alias("last_issue"),
         ]
@@ -79,7 +79,7 @@ class SupplierActivity(TotalsSpec):
     def partials(self) -> list[Column]:
         return [
             F.count(F.lit(1)).alias("lines"),
-            F.sum(micro_units("total_amount")).alias("ordered_value"),
+            _sum("total_amount").alias("ordered_value"),
             F.min("po_date").alias("first_po"),
             F.max("issue_date").alias("last_issue"),
         ]
@@ -100,48 +100,41 @@ def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _partial_totals(lines: DataFrame, spec: TotalsSpec) -> DataFrame:
+    return _keyed(lines, spec.keys).groupBy(*spec.keys).agg(*spec.partials())
+
+
+def update_totals(spark: SparkSession, store: FeedStore, spec: TotalsSpec) -> None:
+    """Write the partial totals of landed deliveries that have none yet."""
+    landed = read_deliveries(spark, store)
+    for row in landed.select(DELIVERY).distinct().collect():  # one row per micro-batch
+        target = f"{store.totals(spec.name)}/landed/{DELIVERY}={row[DELIVERY]}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            own = landed.where(F.col(DELIVERY) == row[DELIVERY])
+            _partial_totals(own, spec).write.mode("overwrite").parquet(target)
+
+
 def start_running_totals(
-    spark: SparkSession,
-    feed_path: str,
-    store: FeedStore,
-    spec: TotalsSpec,
-    watermark: str = "30 days",
-    processing_time: str | None = None,
+    spark: SparkSession, feed_path: str, store: FeedStore, spec: TotalsSpec, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``spec``'s totals of the accepted feed records in ``store``."""
-    folder, glob = stream_location(spark, feed_path)
-    good = accepted(parse_records(feed_stream(spark, folder, glob)))
-    # Watermarks need a zoned timestamp; the shift by the session zone is the
-    # same for every row, so it does not change which copies are duplicates.
-    timed = good.withColumn("_event_time", F.col("arrived_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", watermark).dropDuplicates(["feed_seq", "_event_time"])
-    totals = _keyed(deduped, spec.keys).groupBy(*spec.keys).agg(*spec.partials())
-    changelog = store.totals(spec.name)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/epoch={epoch_id}")
-
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", store.checkpoint(spec.name))
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    """Land arriving records in ``store`` and keep ``spec``'s totals of them."""
+
+    def summarize(session: SparkSession, epoch_id: int) -> None:
+        update_totals(session, store, spec)
+
+    return start_landing(spark, feed_path, store, on_landed=summarize, processing_time=processing_time)
 
 
 def current_totals(
     spark: SparkSession, purchases_source: str, store: FeedStore, spec: TotalsSpec
 ) -> DataFrame:
-    """Extract totals plus the latest streamed state of every key, combined."""
-    base = _keyed(load_purchases(spark, purchases_source, None), spec.keys).groupBy(*spec.keys).agg(*spec.partials())
-    parts = base
-    changelog = store.totals(spec.name)
-    if path_exists(spark, changelog):
-        log = spark.read.parquet(changelog)
-        value_cols = [c for c in base.columns if c not in spec.keys]
-        latest = log.groupBy(*spec.keys).agg(
-            F.max_by(F.struct(*value_cols), F.col("epoch")).alias("_latest")
-        ).select(*spec.keys, "_latest.*")
-        parts = base.unionByName(latest.select(*base.columns))
+    """Totals of the purchase extract and every landed delivery, combined."""
+    base = f"{store.totals(spec.name)}/base"
+    if not path_exists(spark, f"{base}/_SUCCESS"):
+        _partial_totals(load_purchases(spark, purchases_source, None), spec).write.mode("overwrite").parquet(base)
+    update_totals(spark, store, spec)
+    parts = spark.read.parquet(base)
+    landed = f"{store.totals(spec.name)}/landed"
+    if path_exists(spark, landed):
+        parts = parts.unionByName(spark.read.schema(parts.schema).parquet(landed).select(*parts.columns))
     return parts.groupBy(*spec.keys).agg(*spec.combine())
