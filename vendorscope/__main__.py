@@ -16,7 +16,7 @@ import argparse
 import datetime as dt
 
 from vendorscope.config import AS_WRITTEN, BEST_FIRST
-from vendorscope.plans import feed, models, publish, reports, shortlist, sketches
+from vendorscope.plans import audit, feed, models, publish, reports, shortlist, sketches
 from vendorscope.session import build_session
 from vendorscope.sources.tables import Sources
 
@@ -56,6 +56,9 @@ CONFIGURABLE = {
 
 # Jobs taking (spark, data) only.
 PLAIN = {
+    "shortlist_as_of": audit.shortlist_as_of,
+    "shortlist_stability": audit.shortlist_stability,
+    "mixed_currency_prices": audit.mixed_currency_prices,
     "master_conflicts": reports.master_conflicts,
     "duplicate_lines": reports.duplicate_lines,
     "scope_summary": reports.scope_summary,
