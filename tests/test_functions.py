@@ -154,3 +154,8 @@ def test_ranks_are_doubles(spark):
 
     df = spark.createDataFrame([(0, 1.0), (0, 2.0)], "g long, v double")
     assert isinstance(df.select(average_rank("v", ["g"]).alias("r")).schema["r"].dataType, T.DoubleType)
+
+
+def test_parse_date_text_rejects_line_breaks_and_year_zero(spark):
+    df = spark.createDataFrame([("2024-01-05\n",), ("0000-01-05",), (" 2024-01-05 ",)], "s string")
+    assert [r[0] is None for r in df.select(parse_date_text("s")).collect()] == [True, True, False]
