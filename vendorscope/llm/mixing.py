@@ -18,7 +18,7 @@ from vendorscope.operators.positions import global_position
 from vendorscope.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGE_DOCUMENTS = 20_000
+RANGE_DOCUMENTS = 5_000
 #: Up to so many sources their table is broadcast; beyond it, Spark chooses the join.
 BROADCAST_SOURCES = 100_000
 
