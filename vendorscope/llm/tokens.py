@@ -1,8 +1,8 @@
 """Token ids of whole texts, computed inside Spark tasks with a word cache.
 
-Byte-pair tokenizers never merge across the start of a word, so a text can be
-cut in front of every space that a visible character follows and each part
-encoded alone.  Words repeat, so most parts come out of a cache.
+Byte-pair tokenizers cut a text where white space follows a visible character, so
+the parts between such places can be encoded alone.  Words repeat, so most parts
+come out of a cache.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ import numpy as np
 #: Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_WORD_START = re.compile(r"(?= \S)")
+#: White space and the word after it.  Python alone counts the separators 1C to 1F as white space.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_PUNCTUATION = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,12 +36,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        # New words are encoded joined, which costs far less than one by one.  The
-        # mark between them must be a single id that no neighbour merges with.
-        self._mark, self._mark_id = next(
-            (mark, found[0]) for mark in ("\n", " | ") if len(found := self._library_ids(mark)) == 1
-        )
+        # How the tokenizer spells plain words: what stands for the space before one, and in which case.
+        self._space = self._pieces(" a")[0].removesuffix("a")
+        self._lowers = self._pieces("A") == ["a"]
         self._cached_words = cached_words
         self._ids: dict[str, bytes] = {}
 
@@ -57,29 +57,38 @@ class WordEncoder:
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self._ids) > self._cached_words:
             self._ids.clear()
-        parts = [_WORD_START.split(text) for text in texts]
-        self._learn(set().union(*parts) - self._ids.keys())
+        parts = [_WORD.findall(text) for text in texts]
+        for word in set().union(*parts) - self._ids.keys():
+            self._ids[word] = self._word_ids(word)
         look_up = self._ids.__getitem__
         for words in parts:
             yield b"".join(map(look_up, words))
 
-    def _library_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: set[str]) -> None:
-        sign = self._mark.strip(" ")
-        # Words with further white space at either end could run into the mark.
-        plain = [word for word in words if word and sign not in word and word.strip() == word.removeprefix(" ")]
-        for at in range(0, len(plain), 10_000):
-            group = plain[at : at + 10_000]
-            ids = np.array(self._library_ids("".join(word + self._mark for word in group)), dtype=ID_TYPE)
-            ends = np.flatnonzero(ids == self._mark_id).tolist()
-            raw, width, start = ids.tobytes(), ID_TYPE.itemsize, 0
-            for word, end in zip(group, ends, strict=True):
-                self._ids[word] = raw[start * width : end * width]
-                start = end + 1
-        for word in words - self._ids.keys():
-            self._ids[word] = np.array(self._library_ids(word), dtype=ID_TYPE).tobytes()
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text that are encoded one by one, as the vocabulary spells them."""
+        normalizer = self._tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _word_ids(self, word: str) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        if stem != word and stem[-1:].isascii() and stem[-1:].isalnum():
+            # Punctuation after a letter or digit is a piece of its own.
+            return self._cached(stem) + self._cached(word[len(stem) :])
+        letters = word.removeprefix(" ")
+        if letters.isascii() and letters.isalpha():
+            space = self._space if letters != word else ""
+            pieces = [space + (letters.lower() if self._lowers else letters)]
+        else:
+            pieces = self._pieces(word)
+        tokenize = self._tokenizer.model.tokenize
+        ids = [token.id for piece in pieces for token in tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _cached(self, word: str) -> bytes:
+        if word not in self._ids:
+            self._ids[word] = self._word_ids(word)
+        return self._ids[word]
 
 
 @functools.lru_cache(maxsize=2)
