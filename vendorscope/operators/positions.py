@@ -1,8 +1,8 @@
 """Global positions and dense codes without an unpartitioned window.
 
 A window with no PARTITION BY moves every row into one task.  Instead rows are
-range-partitioned on the ordering, numbered within each partition, and shifted
-by the row count of all earlier partitions.  The offsets table has one row per
+range-partitioned and sorted on the ordering, numbered as they lie in each partition,
+and shifted by the row count of all earlier partitions.  The offsets table has one row per
 partition, so broadcasting it is bounded by the partition count.  Partition
 assignment is frozen with a reliable checkpoint first, because re-running a
 range exchange could sample different bounds.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from vendorscope.session import cut_lineage
 
+_ROW_BITS = 33
+
 
 def _order(cols: Sequence["str | Column"]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -28,15 +30,19 @@ def global_position(df: DataFrame, order_by: Sequence["str | Column"], name: str
     The ordering should be unique per row; ties are numbered arbitrarily.
     """
     order = _order(order_by)
-    placed = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The generated id holds the partition above its lowest 33 bits and the row's place in it below.
+    placed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumns({
+        "_part": F.shiftright("_id", _ROW_BITS), "_place": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
+    })
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("_part", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
     return (
         placed.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local).cast("long"))
-        .drop("_part", "_offset")
+        .withColumn(name, (F.col("_offset") + F.col("_place")).cast("long"))
+        .drop("_id", "_part", "_place", "_offset")
     )
 
 
