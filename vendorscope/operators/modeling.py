@@ -14,6 +14,7 @@ the same model for the same rows and settings in every job.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +26,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from vendorscope.config import FEATURES, MODEL_NAMES, ShortlistConfig
 
@@ -108,9 +110,15 @@ def tree_memory_budget(spark: SparkSession) -> int:
 def fit_models(
     train: DataFrame, config: ShortlistConfig, names: tuple[str, ...] = MODEL_NAMES
 ) -> dict[str, PipelineModel]:
-    """Fit the named models on ``train`` (rows already laid out and persisted)."""
-    pipelines = estimators(config, tree_memory_budget(train.sparkSession))
-    return {name: pipelines[name].fit(train) for name in names}
+    """Fit the named models on ``train`` (rows already laid out and persisted).
+
+    The fits run at the same time: each is a long row of small Spark jobs that leave most cores idle.
+    """
+    spark = train.sparkSession
+    pipelines = estimators(config, tree_memory_budget(spark))
+    with ThreadPoolExecutor(max(1, len(names))) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(spark)(pipelines[name].fit), train) for name in names}
+        return {name: fit.result() for name, fit in fits.items()}
 
 
 def predict(df: DataFrame, models: Mapping[str, PipelineModel], prefix: str = "pred_") -> DataFrame:
