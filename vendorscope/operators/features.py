@@ -71,15 +71,6 @@ def pair_line_stats(lines: DataFrame, cost_unit: int = 100_000) -> DataFrame:
     )
 
 
-def pair_frequency(lines: DataFrame) -> DataFrame:
-    """Order lines (non-null ``po_id``) per (unit, supplier, item), both keys non-null."""
-    return (
-        lines.where(F.col("supplier_id").isNotNull() & F.col("item_id").isNotNull())
-        .groupBy(*UNIT_PAIR)
-        .agg(F.count("po_id").alias("item_sup_freq"))
-    )
-
-
 def supplier_frequency(lines: DataFrame) -> DataFrame:
     """Order lines per (unit, supplier), lines without an item included."""
     return (

@@ -7,7 +7,7 @@ aggregates a 10x10 Gram matrix; only those summaries reach the driver.
 
 Reproducibility: bagging, split sampling and boosting draw per-partition
 random streams, so the training rows are hash-partitioned on the pair key into
-a fixed number of partitions (one per core) and sorted within each, giving
+the configured number of partitions and sorted within each, giving
 the same model for the same rows and settings in every job.
 """
 
