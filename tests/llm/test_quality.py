@@ -53,6 +53,37 @@ def test_failed_lines_go_and_heavy_losses_reject(spark):
     assert rows[-7].clean_text == rows[0].clean_text == PROSE
 
 
+def test_sentences_about_the_topics_of_notices_stay(spark):
+    prose = [  # made up for the test
+        "The baker lets the cookies cool before they are packed.",
+        "Cookies need butter.",
+        "Copyright law protects authors.",
+        "The court found that copyright ends after seventy years.",
+        "She learned JavaScript before she wrote her first server.",
+        "Users log in to the server with a key.",
+        "Clients subscribe to a topic and wait for messages.",
+        "They showed the new design in Paris.",
+        "The museum keeps a catalog in print.",
+        "of the cookies, which then go back to the oven for ten minutes",
+    ]
+    notices = [
+        "All rights reserved.",
+        "Copyright (c) 2019 Example Press.",
+        "This work is licensed under the GNU General Public License, version 3.",
+        "We use cookies to improve your visit.",
+        "By staying on this page you accept the use of cookies.",
+        "You need to enable JavaScript to run this app.",
+        "Click here to read more.",
+        "You must be logged in to comment.",
+        "Sign up for our weekly newsletter.",
+        "Home Products Prices Sign in Newsletter Contact us",
+    ]
+    texts = ["\n".join([PROSE, *prose, *notices]), "\n".join(prose * 2)]
+    rows = {r.doc_id: r for r in clean_lines(odd_documents(spark, texts)).collect()}
+    assert rows[-7].clean_text.split("\n") == [*PROSE.split("\n"), *prose]
+    assert rows[0].clean_text.split("\n") == prose * 2
+
+
 def test_empty_table(spark):
     assert clean_lines(odd_documents(spark).limit(0)).count() == 0
 

@@ -25,11 +25,25 @@ LEAST_KEPT = 0.5
 #: A line of up to so many words needs the end of a sentence in it.
 SHORT_LINE_WORDS = 6
 SENTENCE_END = r"[.!?…。！？:;]"
-#: Phrases of page furniture, in lower case, looked for in lines of up to BOILERPLATE_WORDS.
-BOILERPLATE = (
-    "all rights reserved|cookie|privacy policy|terms of (use|service)|javascript|lorem ipsum"
-    "|licensed under|click here|sign in|log in|subscribe|newsletter|copyright"
-)
+#: Page furniture, in lower case, looked for in lines of up to BOILERPLATE_WORDS.  Words such as
+#: cookie or copyright are topics too, so each form also has what tells a notice from a sentence
+#: about it: its place in the line, the reader addressed, or a year.
+BOILERPLATE = "|".join([
+    r"^\W*all rights reserved\b|\ball rights reserved\W*$",
+    r"\bcopyright\W+(c\W+)?(19|20)\d\d\b|©\s*(19|20)\d\d\b",
+    r"^\W*licen[sc]ed under\b|\bthis \w+ is licen[sc]ed under\b",
+    r"^\W*we use cookies\b|\b(this|our) (web)?(site|page) uses cookies\b|^\W*(accept|allow|manage|reject)( all)? cookies\b",
+    r"\byou (accept|agree to|consent to)\b.*\b(cookies|privacy policy|terms of (use|service))\b",
+    r"\b(see|read|view|review) our (privacy policy|cookie policy|terms of (use|service))\b",
+    r"\b(privacy policy|terms of (use|service)) appl(y|ies)\b",
+    r"\b(please|must|need to) (enable|activate|turn on) javascript\b|\bjavascript is disabled\b|\b(site|page|app) requires javascript\b",
+    r"^\W*(please )?click here\b|\bclick here (to|for)\b",
+    r"^\W*(please )?(sign|log) in\W*$|\b(sign|log|logged) in (to (comment|continue|post|reply|view)|or (register|sign up))\b",
+    r"^\W*subscribe\W*$|\bsubscribe (now|today|to our)\b|\b(subscribe to|sign up for) (our|the|this) (\w+ )?newsletter\b",
+    r"\blorem ipsum dolor\b",
+])
+#: Entries of a page's menu; two of them in a line without the end of a sentence make it one.
+MENU_ENTRY = r"\b(sign in|log in|subscribe|newsletter|(privacy|cookie) policy|terms of (use|service)|(about|contact) us)\b"
 BOILERPLATE_WORDS = 30
 
 _RUN = 3
@@ -48,6 +62,7 @@ def line_fails(line: Column, n_words: Column) -> Column:
         | (F.regexp_count(line, F.lit(r"[!?]{2,}")) > n_words / 4)
         | ((n_words <= SHORT_LINE_WORDS) & ~line.rlike(SENTENCE_END))
         | ((n_words <= BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE))
+        | ((n_words <= BOILERPLATE_WORDS) & ~line.rlike(SENTENCE_END) & F.lower(line).rlike(f"{MENU_ENTRY}.*{MENU_ENTRY}"))
     )
 
 
