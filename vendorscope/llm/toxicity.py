@@ -156,8 +156,9 @@ def fit_field(levels: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps
 def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
     """Fit a tagger on at most TRAINING_DOCUMENTS of the rows of ``labels`` (doc_id, toxic).
 
-    Documents that share their least and greatest word hash are copies of one
-    text and count once, or the words of a much-copied document would look toxic.
+    Documents with the same set of stems are copies of one text and count once, or
+    the words of a much-copied document would look toxic.  Copies labelled both
+    ways count once each way.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -168,13 +169,10 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = set(map(str.lower, _WORD.findall(text)))
-                rows.append((toxic, list(set().union(*map(stems, words)))))
+                rows.append((toxic, sorted(set().union(*map(stems, words)))))
             yield pd.DataFrame(rows, columns=["toxic", "stems"])
 
-    described = sample.mapInPandas(describe, "toxic int, stems array<string>")
-    hashes = F.transform("stems", lambda stem: F.xxhash64(stem))
-    described = described.withColumns({"least": F.array_min(hashes), "greatest": F.array_max(hashes)})
-    distinct = described.dropDuplicates(["least", "greatest"]).select("toxic", "stems").persist()
+    distinct = sample.mapInPandas(describe, "toxic int, stems array<string>").distinct().persist()
     n_toxic, n_clean = distinct.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return ToxicTagger({}, np.ones((len(LEVEL_RATIOS) + 1, 2, 2)))
