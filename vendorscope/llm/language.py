@@ -23,7 +23,6 @@ from vendorscope.session import cut_lineage
 #: Labelled documents that training reads at most; they are chosen by hash.
 TRAINING_DOCUMENTS = 8_000
 ROUNDS = 2
-LONGEST_PIECE = 6
 #: Longer words are scored in parts of so many characters, so that no product vanishes.
 LONGEST_WORD = 30
 UNKNOWN_CHARACTER = 1e-7
@@ -39,7 +38,7 @@ def vocabulary(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if 0 < len(p) <= LONGEST_PIECE and (p.lstrip(WORD_START) or WORD_START).isalpha() or p == WORD_START)
+    return sorted(p for p in pieces if p == WORD_START or p.lstrip(WORD_START).isalpha())
 
 
 class PieceModel:
@@ -48,6 +47,7 @@ class PieceModel:
     def __init__(self, pieces: list[str], languages: list[str], cached_words: int = 600_000):
         # Row 0 stands for text that is no piece, row 1 for a character without a piece.
         self.row = {piece: i for i, piece in enumerate(pieces, 2)}
+        self.longest_piece = max(map(len, pieces), default=1)
         self.languages = languages
         self.use(np.full((len(pieces), len(languages)), 1 / len(pieces)))
         self.prior = np.zeros(len(languages))
@@ -59,21 +59,22 @@ class PieceModel:
         self.place: dict[str, int] = {}
         self.scores = np.empty((0, n))
 
-    def _lattice(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """Table rows of the pieces between each two places of words of one length."""
-        look_up, longest = self.row.get, len(words[0])
-        return {
-            (start, end): np.array([look_up(word[start:end], int(end == start + 1)) for word in words])
-            for end in range(1, longest + 1)
-            for start in range(max(0, end - LONGEST_PIECE), end)
-        }
-
-    def _forward(self, lattice: dict[tuple[int, int], np.ndarray], length: int, columns: object) -> list[np.ndarray]:
-        first = self.table[lattice[0, 1]][:, columns]
-        sums = [np.ones_like(first)]
-        for end in range(1, length + 1):
-            starts = range(max(0, end - LONGEST_PIECE), end)
-            sums.append(sum(sums[start] * self.table[lattice[start, end]][:, columns] for start in starts))
+    def _lattice(self, words: list[str]) -> list[dict[int, np.ndarray]]:
+        """For each end in words of one length, the starts from which a piece leads there, with their table rows."""
+        look_up, lattice = self.row.get, [{}]
+        for end in range(1, len(words[0]) + 1):
+            rows = {end - 1: np.array([look_up(word[end - 1 : end], 1) for word in words])}
+            for start in range(max(0, end - self.longest_piece), end - 1):
+                found = [look_up(word[start:end], 0) for word in words]
+                if any(found):
+                    rows[start] = np.array(found)
+            lattice.append(rows)
+        return lattice
+
+    def _forward(self, lattice: list[dict[int, np.ndarray]], columns: object) -> list[np.ndarray]:
+        sums = [np.ones_like(self.table[lattice[1][0]][:, columns])]
+        for starts in lattice[1:]:
+            sums.append(sum(sums[start] * self.table[rows][:, columns] for start, rows in starts.items()))
         return sums
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -81,7 +82,7 @@ class PieceModel:
         out = np.empty((len(words), len(self.languages)))
         for places in _by_length(words):
             marked = [WORD_START + words[i] for i in places]
-            out[places] = np.log(self._forward(self._lattice(marked), len(marked[0]), slice(None))[-1])
+            out[places] = np.log(self._forward(self._lattice(marked), slice(None))[-1])
         return out
 
     def expected_pieces(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
@@ -90,11 +91,10 @@ class PieceModel:
         for places in _by_length(words):
             marked = [WORD_START + words[i] for i in places]
             length, lattice = len(marked[0]), self._lattice(marked)
-            before = self._forward(lattice, length, language)
+            before = self._forward(lattice, language)
             after = [np.zeros(len(places)) for _ in range(length)] + [counts[places] / before[-1]]
             for end in range(length, 0, -1):
-                for start in range(max(0, end - LONGEST_PIECE), end):
-                    rows = lattice[start, end]
+                for start, rows in lattice[end].items():
                     through = self.table[rows, language] * after[end]
                     after[start] += through
                     used += np.bincount(rows, before[start] * through, len(used))
