@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vendorscope.llm.tokens import tokenizer_file
 from vendorscope.session import cut_lineage
 
-#: Labelled documents that training reads at most; they are chosen by hash.
+#: About so many labelled documents of each language are trained on, or all if it has fewer; they are chosen by hash.
 TRAINING_DOCUMENTS = 8_000
 ROUNDS = 2
 #: Longer words are scored in parts of so many characters, so that no product vanishes.
@@ -126,31 +126,31 @@ def _by_length(words: list[str]) -> list[np.ndarray]:
 
 
 def train_model(docs: DataFrame, vocabulary_path: str) -> PieceModel:
-    """Fit a model on at most TRAINING_DOCUMENTS of the rows of ``docs`` (doc_id, text, lang).
+    """Fit a model on about TRAINING_DOCUMENTS rows of ``docs`` (doc_id, text, lang) of each language.
 
+    A language with fewer rows is trained on all of them, so none is left out.
     Rows without a text or language are passed over.
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = known.join(F.broadcast(chosen.distinct()), "doc_id")
+    documents = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}  # one row per language
+    pieces, languages = vocabulary(vocabulary_path), sorted(documents)
+    model = PieceModel(pieces, languages)
+    if not languages:
+        return model
+
+    share = F.create_map(*[F.lit(x) for lang, n in documents.items() for x in (lang, TRAINING_DOCUMENTS / n)])
+    sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) < share[F.col("lang")] * (1 << 32))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, documents = defaultdict(Counter), Counter()
+        counts = defaultdict(Counter)
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 counts[lang].update(map(str.lower, _WORD.findall(text)))
-                documents[lang] += 1
         rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
-        rows += [(lang, None, n) for lang, n in documents.items()]
         yield pd.DataFrame(rows, columns=["lang", "word", "n"])
 
     words = sample.mapInPandas(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = cut_lineage(words)
-    documents = {row.lang: row.n for row in words.where("word is null").collect()}
-    pieces, languages = vocabulary(vocabulary_path), sorted(documents)
-    model = PieceModel(pieces, languages)
-    if not languages:
-        return model
 
     for _ in range(ROUNDS):
         def use_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +160,7 @@ def train_model(docs: DataFrame, vocabulary_path: str) -> PieceModel:
                     seen = np.flatnonzero(used)
                     yield pd.DataFrame({"lang": lang, "piece": seen, "used": used[seen]})
 
-        used = words.where("word is not null").mapInPandas(use_pieces, "lang string, piece int, used double")
+        used = words.mapInPandas(use_pieces, "lang string, piece int, used double")
         totals = used.groupBy("lang", "piece").agg(F.sum("used").alias("used")).toPandas()  # bounded by the vocabulary
         counts = np.full((len(pieces), len(languages)), 0.1)
         counts[totals["piece"], [languages.index(lang) for lang in totals["lang"]]] += totals["used"]
