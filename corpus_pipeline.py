@@ -26,16 +26,12 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that more likely than not hold a toxic word."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = toxicity.score_documents(docs, toxicity.train_tagger(docs, labels))
-    toxic = scored.where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(toxicity.text_score(spark, "text", toxicity.train_tagger(docs, labels)) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return simhash.without_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -158,6 +158,14 @@ def neighbour_links(fingerprints: DataFrame, max_bits: int, tree_size: int = 204
     return links
 
 
+def _with_component(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Rows with distinct fingerprints and the ``component`` that chains of neighbours put each in."""
+    members = connected_components(neighbour_links(distinct, max_bits), "a", "b")
+    return distinct.join(members, distinct["fingerprint"] == members["node"], "left").select(
+        *[distinct[c] for c in distinct.columns], F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -172,11 +180,7 @@ def near_duplicates(
         F.col(id_col).cast("long").alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint")
     )
     hashed = cut_lineage(hashed)
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(neighbour_links(distinct, max_bits), "a", "b")
-    classes = distinct.join(members, distinct["fingerprint"] == members["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    classes = _with_component(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_bits)
     named = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_fingerprint = classes.join(named, "component").select("fingerprint", "component_id")
     return hashed.join(by_fingerprint, "fingerprint").select(
@@ -184,6 +188,21 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, ...) from each near-duplicate group: that with the smallest id.
+
+    Rows are told apart by id and text together, so null and repeated ids lose no
+    text.  A row without an id stays only if its whole group has none.
+    """
+    named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
+    rows = docs.withColumn("row_digest", F.sha2(named, 256))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_digest")
+    hashed = cut_lineage(rows.select(order.alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
+    classes = _with_component(hashed.groupBy("fingerprint").agg(F.min("row").alias("first")), max_bits)
+    kept = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.row_digest")
+    return rows.join(kept, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, fingerprints at most two bits apart."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=3, max_bits=2)

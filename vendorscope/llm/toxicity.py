@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from vendorscope.session import cut_lineage
 
@@ -216,6 +217,17 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
     return tagger
 
 
+def text_score(spark: SparkSession, text: str, tagger: ToxicTagger) -> Column:
+    """Document score of a text column."""
+    shared = spark.sparkContext.broadcast(tagger)  # a few thousand stems at most
+
+    @F.pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(value)[0] for value in texts], dtype="float64")
+
+    return score(text)
+
+
 def score_documents(docs: DataFrame, tagger: ToxicTagger) -> DataFrame:
     """``doc_id, score, spans`` of every row; null and empty texts score 0 and have no spans."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # a few thousand stems at most
