@@ -23,3 +23,10 @@ def test_matches_brute_force(spark, monkeypatch):
         assert sorted(got[query]) == [(n, i, -s) for n, (s, i) in enumerate(scores[:7], 1)]
     assert set(got) == {i for i in whole if i % 10 == 0}
     assert top_products(table.limit(0), "true").count() == 0
+
+
+def test_repeated_ids_leave_room_for_all_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] * 9 + [(i, [i / 16, 0.5]) for i in range(1, 8)] + [(7, [0.0, 0.5]), (7, [7 / 16, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = top_products(table, "vec_id = 0", k=5, pivots=3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(n, 8 - n, 1024 * 64 * (8 - n)) for n in range(1, 6)]

@@ -46,25 +46,34 @@ def expand_annuli(
     ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray, longest: float,
     query_id: int, query: np.ndarray, query_distance: float, k: int,
 ) -> list[tuple[int, int]]:
-    """The k best ``(score, vec_id)`` among one pivot's vectors, which are sorted by distance."""
+    """The k best ``(score, vec_id)`` among one pivot's vectors, which are sorted by distance.
+
+    The query's own id is left out; any other counts once, with its best score.
+    """
     size = float(query @ query) + longest
-    best: list[tuple[int, int]] = []
+    best: dict[int, int] = {}
     low = high = int(np.searchsorted(distances, query_distance))
     while low > 0 or high < len(ids):
         below = query_distance - distances[low - 1] if low else np.inf
         above = distances[high] - query_distance if high < len(ids) else np.inf
         if len(best) == k:
-            radius = np.sqrt(max(0.0, size - 2.0 * best[-1][0]))
+            radius = np.sqrt(max(0.0, size - 2.0 * min(best.values())))
             # Rounding may move a distance by far less than this slack.
             if min(below, above) > radius * (1 + 1e-9) + 1e-3:
                 break
         ring = slice(max(0, low - ANNULUS), low) if below <= above else slice(high, high + ANNULUS)
         low, high = (ring.start, high) if below <= above else (low, min(len(ids), ring.stop))
         scores = _scores(vectors[ring], query)
-        near = np.lexsort((ids[ring], -scores))[: k + 1]
-        found = [(int(scores[i]), int(ids[ring][i])) for i in near if ids[ring][i] != query_id]
-        best = sorted(best + found, key=lambda hit: (-hit[0], hit[1]))[:k]
-    return best
+        members, found = ids[ring], {}
+        for i in np.lexsort((members, -scores)):
+            if len(found) == k:
+                break
+            if members[i] != query_id:
+                found.setdefault(int(members[i]), int(scores[i]))
+        for vec_id, score in found.items():
+            best[vec_id] = max(score, best.get(vec_id, score))
+        best = dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:k])
+    return [(score, vec_id) for vec_id, score in best.items()]
 
 
 def top_products(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 32) -> DataFrame:
@@ -72,7 +81,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 3
 
     ``vectors`` has vec_id and embedding.  Components count as floor(1024 * x);
     ties go to the smaller vec_id.  Rows whose vector is null, or holds a null or
-    non-finite component, take no part.  Other columns are ignored.
+    non-finite component, take no part.  Other columns are ignored.  Of rows that
+    share an id the best one counts; as a query, such an id is its least vector.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
@@ -117,7 +127,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 3
     dealt = index.withColumn("part", spread(n_parts)).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
     ).select("pivot", "part", "block", "vec_id", "vector", "distance")
-    queries = index.where("is_query").select("vec_id", "vector", spread(F.lit(query_blocks)).alias("block"))
+    queries = index.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = queries.withColumn("block", spread(F.lit(query_blocks)))
     cells = F.array(*[F.struct(F.lit(p).alias("pivot"), F.lit(n).alias("parts")) for p, n in parts.items()])
     asked = queries.withColumn("cell", F.explode(cells)).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("cell.parts") - 1))).select(
         F.col("cell.pivot").alias("pivot"), "part", "block", "vec_id", "vector"
@@ -138,6 +149,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 3
 
     keys = ["pivot", "part", "block"]
     hits = dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, FOUND)
+    # Rows of one id can lie at different pivots.  Dealt by query, the hits need no second shuffle for their ranks.
+    hits = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
