@@ -1,11 +1,12 @@
 import base64
 import gzip
 import hashlib
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
-from vendorscope.llm.warc import export_warc, read_archive, write_archive
+from vendorscope.llm.warc import export_warc, header_field, read_archive, write_archive
 
 PAGES = [(5, "http://a/", "<p>x</p>"), (3, "http://b/\r\n", "<p>x</p>"), (9, None, None), (8, "u", ""), (3, "http://b/\r\n", "<p>x</p>"), (-1, "é", "ü" * 50000)]
 
@@ -38,6 +39,15 @@ def test_archive_returns_each_record(spark, scratch_dir):
     assert text.count(b"WARC/1.1\r\n") == len(PAGES)
 
 
+def test_every_record_is_dated(spark, scratch_dir):
+    captured = datetime(2024, 3, 1, 0, 30, tzinfo=timezone(timedelta(hours=2)))
+    write_archive(pages(spark), f"{scratch_dir}/a", captured)
+    write_archive(pages(spark), f"{scratch_dir}/b")
+    dates = [[r.date for r in read_archive(spark, f"{scratch_dir}/{name}").select(header_field("WARC-Date").alias("date")).collect()] for name in "ab"]
+    assert dates[0] == ["2024-02-29T22:30:00Z"] * len(PAGES)
+    assert len(set(dates[1])) == 1 and datetime.fromisoformat(dates[1][0]) <= datetime.now(timezone.utc)
+
+
 def test_damage_is_found(spark, scratch_dir):
     write_archive(pages(spark), f"{scratch_dir}/a")
     damaged = spark.read.parquet(f"{scratch_dir}/a/payloads").selectExpr("digest", "cast('other' as binary) as payload")

@@ -8,6 +8,8 @@ original records back, and the digest of every payload is checked on the way.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,15 @@ def _record_id(page_id: "str | Column") -> Column:
     return F.concat(F.lit("<urn:page:"), F.col(page_id) if isinstance(page_id, str) else page_id, F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, captured: datetime | None = None) -> None:
     """Archive ``pages`` (page_id, url, html) into a new folder.
 
     Of pages with equal payloads the one with the smallest page_id is a response
     and the others revisit it.  A null page has an empty payload, a null url an
-    empty target.  Repeated rows of a response are responses too.
+    empty target.  Repeated rows of a response are responses too.  All records are
+    dated ``captured``, a time with its zone; without it, the time of this call.
     """
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -49,6 +53,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.1"),
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: "), _record_id("page_id")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "sha1"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id("response_id"))),
