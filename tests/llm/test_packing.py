@@ -13,7 +13,6 @@ TOKENIZER = tokenizer_file("word_bpe_49k.json")
 
 def expected_ids(text):
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
     return [*library.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -51,6 +50,11 @@ def test_each_id_lies_in_one_piece(spark):
             assert sum(r.length for r in rows) == 2 * len(expected)
 
 
+def test_large_ids_stay_whole_beside_null_ids(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "c")], "doc_id long, text string").coalesce(1)
+    assert {row.doc_id for row in pack_documents(docs, TOKENIZER).collect()} == {2**60 + 1, None}
+
+
 def test_empty_table(spark):
     assert pack_documents(odd_documents(spark).limit(0), TOKENIZER).count() == 0
 

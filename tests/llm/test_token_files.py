@@ -19,7 +19,6 @@ def test_files_return_every_id_in_document_order(spark, scratch_dir):
     write_token_files(docs, f"{scratch_dir}/ids", TOKENIZER)
     stored = sorted(read_token_files(spark, f"{scratch_dir}/ids").collect(), key=lambda r: (r.doc_id, r.start))
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
     source = sorted(docs.select("doc_id", "text").collect())
     start = 0
     assert len(stored) == len(source)
@@ -30,6 +29,12 @@ def test_files_return_every_id_in_document_order(spark, scratch_dir):
         start += len(expected)
 
 
+def test_large_ids_stay_whole_beside_null_ids(spark, scratch_dir):
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "c")], "doc_id long, text string").coalesce(1)
+    write_token_files(docs, f"{scratch_dir}/ids", TOKENIZER)
+    assert {row.doc_id for row in read_token_files(spark, f"{scratch_dir}/ids").collect()} == {2**60 + 1, None}
+
+
 def test_empty_table(spark, scratch_dir):
     write_token_files(odd_documents(spark).limit(0), f"{scratch_dir}/none", TOKENIZER)
     assert read_token_files(spark, f"{scratch_dir}/none").count() == 0

@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from vendorscope.llm.batches import arrow_schema, rows_of, to_batch
 from vendorscope.llm.tokens import ID_TYPE, tokenizer_file, word_encoder
 
 DIMENSIONS = 3
@@ -129,10 +131,9 @@ class _Sequences:
             self._close()
         self.length = self.room = full
 
-    def take(self) -> pd.DataFrame:
+    def take(self) -> list[tuple]:
         rows, self.closed = self.closed, []
-        names = [column.split()[0] for column in PIECES.split(", ")]
-        return pd.DataFrame(rows, columns=names)
+        return rows
 
 
 def pack_documents(
@@ -148,27 +149,26 @@ def pack_documents(
     Every document's ids (``end_id`` last) lie in exactly one piece each.  Only
     the last sequence of a partition can stay unfilled; it is cut into shorter
     ones whose lengths are powers of two, so nothing is padded.  A null or empty
-    text is a document of just ``end_id``; repeated rows are packed once each; an
-    empty table gives no rows.  Columns other than the id and text are ignored.
+    text is a document of just ``end_id``; repeated rows are packed once each, and a null
+    doc_id stays null; an empty table gives no rows.  Columns other than the id and text are ignored.
     """
-    end = np.array([end_id], dtype=ID_TYPE).tobytes()
+    end, schema = np.array([end_id], dtype=ID_TYPE).tobytes(), arrow_schema(PIECES)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _Sequences(TaskContext.get().partitionId() << 32, length)
         encoder = word_encoder(tokenizer)
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
-                sequences.add(doc_id, ids + end)
-                if len(sequences.closed) >= 1000:
-                    yield sequences.take()
+        for doc_id, text in rows_of(batches):
+            sequences.add(doc_id, encoder.encode(text) + end)
+            if len(sequences.closed) >= 1000:
+                yield to_batch(sequences.take(), schema)
         sequences.finish()
-        yield sequences.take()
+        yield to_batch(sequences.take(), schema)
 
     column = lambda c: F.col(c) if isinstance(c, str) else c
     rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
     keyed = rows.withColumn("curve_key", curve_key("text"))
     ordered = keyed.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id")
-    return ordered.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return ordered.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vendorscope.llm.batches import arrow_schema, rows_of, to_batch
 from vendorscope.llm.tokens import ID_TYPE, tokenizer_file, word_encoder
 from vendorscope.session import fresh_path
 
@@ -27,6 +28,7 @@ BLOCK_IDS = 65_536
 RUN_IDS = 262_144
 
 CHUNKS = "part int, part_start long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def to_planes(ids: bytes, block_ids: int = BLOCK_IDS) -> list[bytes]:
@@ -49,37 +51,35 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode ``docs`` (doc_id, text) and write their ids in ascending doc_id order to a new folder.
 
     Null and empty texts are stored as just ``end_id``; repeated ids follow each
-    other.  An empty table writes a folder without chunks.
+    other, and documents without an id come first.  An empty table writes a folder without chunks.
     """
-    end = np.array([end_id], dtype=ID_TYPE).tobytes()
+    end, schema = np.array([end_id], dtype=ID_TYPE).tobytes(), arrow_schema(CHUNKS)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        doc_ids: list[int] = []
+        encoder = word_encoder(tokenizer)
+        doc_ids: list[int | None] = []
         encoded: list[bytes] = []
         size = 0
 
-        def chunk() -> pd.DataFrame:
+        def chunk() -> pa.RecordBatch:
             lengths = [len(ids) // ID_TYPE.itemsize for ids in encoded]
-            planes = to_planes(b"".join(encoded))
-            return pd.DataFrame([(part, start, sum(lengths), doc_ids, lengths, planes)], columns=names)
-
-        names = [column.split()[0] for column in CHUNKS.split(", ")]
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], word_encoder(tokenizer).encode(batch["text"])):
-                doc_ids.append(doc_id)
-                encoded.append(ids + end)
-                size += len(encoded[-1]) // ID_TYPE.itemsize
-                if size >= RUN_IDS:
-                    yield chunk()
-                    start += size
-                    doc_ids, encoded, size = [], [], 0
+            return to_batch([(part, start, size, doc_ids, lengths, to_planes(b"".join(encoded)))], schema)
+
+        for doc_id, text in rows_of(batches):
+            doc_ids.append(doc_id)
+            encoded.append(encoder.encode(text) + end)
+            size += len(encoded[-1]) // ID_TYPE.itemsize
+            if size >= RUN_IDS:
+                yield chunk()
+                start += size
+                doc_ids, encoded, size = [], [], 0
         if doc_ids:
             yield chunk()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(encode, CHUNKS).write.option("compression", "uncompressed").parquet(path)
+    ordered.mapInArrow(encode, CHUNKS).write.option("compression", "uncompressed").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -90,24 +90,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                ids = from_planes(row.planes)
-                ends = np.cumsum(row.lengths)
-                starts = ends - row.lengths
-                width = ID_TYPE.itemsize
-                yield pd.DataFrame({
-                    "doc_id": row.doc_ids,
-                    "start": row.first + starts,
-                    "n_tokens": row.lengths,
-                    "ids": [ids[a * width : b * width] for a, b in zip(starts, ends)],
-                })
+    schema, width = arrow_schema(DOCUMENTS), ID_TYPE.itemsize
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, doc_ids, lengths, planes in rows_of(batches):
+            ids, documents, at = from_planes(planes), [], 0
+            for doc_id, length in zip(doc_ids, lengths):
+                documents.append((doc_id, first + at, length, ids[at * width : (at + length) * width]))
+                at += length
+            yield to_batch(documents, schema)
 
     placed = chunks.join(F.broadcast(offsets), "part").withColumn("first", F.col("offset") + F.col("part_start"))
-    return placed.select("first", "doc_ids", "lengths", "planes").mapInPandas(
-        decode, "doc_id long, start long, n_tokens long, ids binary"
-    )
+    return placed.select("first", "doc_ids", "lengths", "planes").mapInArrow(decode, DOCUMENTS)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,21 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 
-#: Ids are stored as little-endian unsigned 32-bit integers.
+#: Ids are stored as little-endian unsigned 32-bit integers, the order of all machines that Spark supports here.
 ID_TYPE = np.dtype("<u4")
 
 #: White space and the word after it.  Python alone counts the separators 1C to 1F as white space.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_PUNCTUATION = ".,;:!?"
+#: White space that a cut before a space or line end could part from the run it belongs to.
+_RUN = re.compile(r"\s[ \n](?:\s|\Z)")
+#: Characters that form a piece of their own after a letter or digit.
+_PUNCTUATION = ".,;:!?&$#*%"
+_LETTERS = [chr(code) for code in range(0x180) if chr(code).isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,41 +32,61 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Cache(dict):
+    """Ids by key, computed on first use; emptied when it holds ``limit`` keys.  Long keys are not kept."""
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self._compute(key)
+        if len(self) >= self._limit:
+            self.clear()
+        if len(key) <= 64:
+            self[key] = ids
+        return ids
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizers file; ``encode`` gives the ids of a text as bytes."""
+    """Encodes texts with a tokenizers file; ``encode`` gives the ids of a text as bytes.
 
-    def __init__(self, path: str, cached_words: int = 600_000):
+    Strings of special tokens inside a text get the special ids, as the tokenizers
+    library does by default; with ``spell_specials`` they are ordinary text.
+    """
+
+    def __init__(self, path: str, spell_specials: bool = False, cached_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # How the tokenizer spells plain words: what stands for the space before one, and in which case.
+        self._tokenize = self._tokenizer.model.tokenize
+        added = {} if spell_specials else self._tokenizer.get_added_tokens_decoder()
+        self._specials = {token.content: array("I", [number]).tobytes() for number, token in added.items()}
+        self._special = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")") if added else None
+        # How the tokenizer spells letters, and what stands for the space before a word.
         self._space = self._pieces(" a")[0].removesuffix("a")
-        self._lowers = self._pieces("A") == ["a"]
-        self._cached_words = cached_words
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None], group_chars: int = 1_000_000) -> Iterator[bytes]:
-        """Ids of each text in order; null counts as empty.  Works on about ``group_chars`` at a time."""
-        group: list[str] = []
-        chars = 0
-        for text in texts:
-            group.append(text or "")
-            chars += len(group[-1])
-            if chars >= group_chars:
-                yield from self._encode_group(group)
-                group, chars = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._ids) > self._cached_words:
-            self._ids.clear()
-        parts = [_WORD.findall(text) for text in texts]
-        for word in set().union(*parts) - self._ids.keys():
-            self._ids[word] = self._word_ids(word)
-        look_up = self._ids.__getitem__
-        for words in parts:
-            yield b"".join(map(look_up, words))
+        spelled = {letter: self._pieces(letter) for letter in _LETTERS}
+        self._spelling = {ord(letter): pieces[0] for letter, pieces in spelled.items() if len(pieces) == 1}
+        self._is_plain = re.compile("[" + "".join(map(chr, self._spelling)) + "]+").fullmatch
+        self._exact = _Cache(self._encode_exact, cached_words // 4)
+        self._spaced = _Cache(self._encode_spaced, cached_words)
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text; null counts as empty."""
+        if not text:
+            return b""
+        if self._special and any(special in text for special in self._specials):
+            parts = self._special.split(text)
+            return b"".join(self._specials.get(part) or self._encode_text(part) for part in parts if part)
+        return self._encode_text(text)
+
+    def _encode_text(self, text: str) -> bytes:
+        if _RUN.search(text):
+            return b"".join(map(self._exact.__getitem__, _WORD.findall(text)))
+        first, *words = text.replace("\n", " \n").split(" ")
+        ids = b"".join(map(self._spaced.__getitem__, words))
+        return self._exact[first] + ids if first else ids
 
     def _pieces(self, text: str) -> list[str]:
         """The pieces of a text that are encoded one by one, as the vocabulary spells them."""
@@ -70,28 +94,26 @@ class WordEncoder:
         text = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _word_ids(self, word: str) -> bytes:
+    def _encode_spaced(self, word: str) -> bytes:
+        """Ids of a word with the space before it; a word that starts with a line end has none."""
+        if self._is_plain(word):
+            return self._ids([self._space + word.translate(self._spelling)])
+        if word[:1] == "\n":
+            rest = word[1:]
+            return self._exact["\n"] + self._exact[rest] if rest and rest == rest.strip() else self._exact[word]
         stem = word.rstrip(_PUNCTUATION)
-        if stem != word and stem[-1:].isascii() and stem[-1:].isalnum():
-            # Punctuation after a letter or digit is a piece of its own.
-            return self._cached(stem) + self._cached(word[len(stem) :])
-        letters = word.removeprefix(" ")
-        if letters.isascii() and letters.isalpha():
-            space = self._space if letters != word else ""
-            pieces = [space + (letters.lower() if self._lowers else letters)]
-        else:
-            pieces = self._pieces(word)
-        tokenize = self._tokenizer.model.tokenize
-        ids = [token.id for piece in pieces for token in tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _cached(self, word: str) -> bytes:
-        if word not in self._ids:
-            self._ids[word] = self._word_ids(word)
-        return self._ids[word]
+        if stem != word and self._is_plain(stem[-1:]):
+            return self._spaced[stem] + self._exact[word[len(stem) :]]
+        return self._ids(self._pieces(" " + word))
+
+    def _encode_exact(self, text: str) -> bytes:
+        return self._ids([text.translate(self._spelling)] if self._is_plain(text) else self._pieces(text))
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        return array("I", [token.id for piece in pieces for token in self._tokenize(piece)]).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, spell_specials: bool = False) -> WordEncoder:
     """One encoder per Python worker and file, kept between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, spell_specials)
