@@ -2,65 +2,24 @@
 
 import datetime as dt
 import random
-from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from vendorscope.functions.numeric import exact, exact_mean_2dp, exact_round_2dp, line_cost_cents
+from vendorscope.functions.exact_sums import Tally, exact_mean_cents
 from vendorscope.functions.ranking import average_rank
 from vendorscope.functions.time import age_in_months, parse_date_text, recency_days, timestamp_literal
 
 
-def half_even(value: Fraction) -> float:
-    """Round an exact rational half-to-even to 2 decimals, in plain Python."""
-    scaled = value * 100
-    floor = scaled.numerator // scaled.denominator
-    rem = scaled - floor
-    if rem > Fraction(1, 2) or (rem == Fraction(1, 2) and floor % 2 == 1):
-        floor += 1
-    return float(Fraction(floor, 100))
-
-
-def test_round_half_even_edges(spark):
-    values = [0.125, 0.545, 1.015, -0.125, 2.675, 0.005, -0.005, 0.0, 1000000.125, -3.335, None]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(exact_round_2dp(exact("x"))).collect()]
-    expected = [
-        None if v is None else float(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for v in values
-    ]
-    assert got == expected
-    assert got[:4] == [0.12, 0.54, 1.02, -0.12]
-
-
-def test_exact_mean_matches_fractions(spark):
+def test_exact_mean_rounds_ties_half_to_even(spark):
     rng = random.Random(7)
-    rows = []
-    for g in range(400):
-        for _ in range(rng.randint(1, 9)):
-            v = rng.choice([None, round(rng.uniform(-50, 50), 3), round(rng.uniform(0, 5), 1), 0.125, 0.375])
-            rows.append((g, v))
-    df = spark.createDataFrame(rows, "g long, x double")
-    got = {
-        r["g"]: r["m"]
-        for r in df.groupBy("g").agg(exact_mean_2dp(F.sum(exact("x")), F.count("x")).alias("m")).collect()
-    }
-    for g in range(400):
-        vals = [Fraction(Decimal(repr(v))) for gg, v in rows if gg == g and v is not None]
-        exp = half_even(sum(vals) / len(vals)) if vals else None
-        assert got[g] == exp, (g, got[g], exp)
-
-
-def test_line_cost_is_exact(spark):
-    rows = [(125.0, 100.0), (1074.66, 8.327), (0.5, 1.0), (-14067.3, 2.5), (None, 3.0), (99.99, 12.345)]
-    df = spark.createDataFrame(rows, "p double, q double")
-    got = [r[0] for r in df.select(line_cost_cents("p", "q")).collect()]
-    for (p, q), g in zip(rows, got):
-        if p is None:
-            assert g is None
-            continue
-        exp = half_even(Fraction(Decimal(repr(p))) * Fraction(Decimal(repr(q))) / 100000)
-        assert float(g) / 100 == exp
+    groups = [[float(rng.randint(-40, 400)) / rng.choice([1, 2]) for _ in range(rng.choice([1, 8, 40, 200]))] for _ in range(300)]
+    groups.append([1.0] * 197 + [2.0] * 3)  # 1.015
+    frame = spark.createDataFrame([(g, x) for g, values in enumerate(groups) for x in values], "g long, x double")
+    tally = Tally(("g",), {"x": "x"})
+    found = dict(tally.totals(tally.partial(frame)).select("g", exact_mean_cents("x")).collect())
+    assert found == {g: float(round(Fraction(sum(values)) / len(values), 2)) for g, values in enumerate(groups)}
+    assert found[300] == 1.02
 
 
 def test_average_rank_ties_and_nulls(spark):
@@ -115,40 +74,6 @@ def test_parse_date_text(spark):
     assert got[None] is None
 
 
-def test_line_cost_fast_path_handles_ties_and_large_values(spark):
-    rng = random.Random(11)
-    rows = [(2.5, 200.0), (1.5, 1000.0), (0.125, 4000.0), (-2.5, 200.0), (3e9, 2.0), (1234567.891, 3.5)]
-    for _ in range(3000):
-        price = rng.choice([rng.randint(-4000, 40000) / 8, round(rng.uniform(0, 2000), 3)])
-        qty = rng.choice([float(rng.randint(0, 400)), round(rng.uniform(0, 50), 3), rng.randint(0, 64) / 4])
-        rows.append((price, qty))
-    df = spark.createDataFrame(rows, "p double, q double")
-    got = [r[0] for r in df.select(line_cost_cents("p", "q")).collect()]
-    for (p, q), g in zip(rows, got):
-        exp = half_even(Fraction(Decimal(repr(p))) * Fraction(Decimal(repr(q))) / 100000)
-        assert g / 100 == exp, (p, q, g, exp)
-
-
-def test_micro_means_match_fractions(spark):
-    from vendorscope.functions.numeric import mean_2dp_from_micros, micro_units, round_2dp_from_micros
-
-    rng = random.Random(5)
-    rows = []
-    for g in range(300):
-        for _ in range(rng.randint(1, 7)):
-            v = rng.choice([None, round(rng.uniform(-900, 900), 3), rng.randint(-40, 40) / 8, 2.5e9 + 0.125, -0.005])
-            rows.append((g, v))
-    df = spark.createDataFrame(rows, "g long, x double").withColumn("u", micro_units("x"))
-    out = df.groupBy("g").agg(F.sum("u").alias("s"), F.count("u").alias("n"))
-    got = {r["g"]: (r["m"], r["t"]) for r in out.select(
-        "g", mean_2dp_from_micros("s", "n").alias("m"), round_2dp_from_micros("coalesce(s, 0)").alias("t")
-    ).collect()}
-    for g in range(300):
-        vals = [Fraction(Decimal(repr(v))) for gg, v in rows if gg == g and v is not None]
-        exp_mean = half_even(sum(vals) / len(vals)) if vals else None
-        assert got[g] == (exp_mean, half_even(sum(vals, Fraction(0)))), g
-
-
 def test_ranks_are_doubles(spark):
     from pyspark.sql import types as T
 

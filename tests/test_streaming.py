@@ -27,7 +27,7 @@ from vendorscope.streaming.landing import (
     start_landing,
 )
 from vendorscope.streaming.refresh import start_refresh_on_arrival
-from vendorscope.streaming.running_totals import PairProfile, SupplierActivity, current_totals, start_running_totals
+from vendorscope.streaming.running_totals import PAIR_PROFILE, SUPPLIER_ACTIVITY, current_totals, start_running_totals
 
 
 def batch_records():
@@ -126,7 +126,7 @@ def test_running_totals_match_batch(spark, scratch_dir):
     feed = os.path.join(scratch_dir, "feed")
     write_feed_file(feed, "001.parquet", b1 + b2)
     store = FeedStore(os.path.join(scratch_dir, "store"))
-    spec = PairProfile()
+    spec = PAIR_PROFILE
     start_running_totals(spark, feed, store, spec).awaitTermination()
     write_feed_file(feed, "002.parquet", b3 + b1)
     start_running_totals(spark, feed, store, spec).awaitTermination()
@@ -135,8 +135,8 @@ def test_running_totals_match_batch(spark, scratch_dir):
     bootstrap_history(spark, purchases, store)
     land_records(spark.read.parquet(feed), store)
     history = read_history(spark, store)
-    keys = list(spec.keys)
-    from vendorscope.functions.numeric import exact
+    keys = list(spec.tally.keys)
+    exact = lambda column: F.col(column).cast("decimal(22,6)")
 
     expected = {
         tuple(r)
@@ -154,7 +154,7 @@ def test_running_totals_match_batch(spark, scratch_dir):
     }
     assert got == expected
 
-    activity = SupplierActivity()
+    activity = SUPPLIER_ACTIVITY
     start_running_totals(spark, feed, store, activity).awaitTermination()
     rows = {(r["unit_id"], r["supplier_id"]): r for r in current_totals(spark, purchases, store, activity).collect()}
     assert rows[(144, 1)]["lines"] == history.where("supplier_id = 1").count()
@@ -217,8 +217,8 @@ def test_totals_count_late_deliveries_once_and_hold_large_sums(spark, scratch_di
     lines = [feed_record(i, i, supplier=9, item=10, po_date="2024-12-01", issue="2024-12-20", price=8e12) for i in (1, 2, 3)]
     recent, late = lines[:2], {**lines[2], "arrived_at": lines[2]["arrived_at"] - dt.timedelta(days=300)}
     write_feed_file(feed, "1.parquet", recent)
-    start_running_totals(spark, feed, store, PairProfile()).awaitTermination()
+    start_running_totals(spark, feed, store, PAIR_PROFILE).awaitTermination()
     write_feed_file(feed, "2.parquet", [late, recent[0]])
-    start_running_totals(spark, feed, store, PairProfile()).awaitTermination()
-    row = current_totals(spark, purchases, store, PairProfile()).where("supplier_id = 9").first()
+    start_running_totals(spark, feed, store, PAIR_PROFILE).awaitTermination()
+    row = current_totals(spark, purchases, store, PAIR_PROFILE).where("supplier_id = 9").first()
     assert (row["lines"], row["price_sum"]) == (3, 2.4e13)

@@ -1,18 +1,6 @@
 """Column-level helpers: exact rounding, clock arithmetic, ranks, text dates."""
 
-from vendorscope.functions.numeric import (
-    exact,
-    exact_mean_2dp,
-    exact_round_2dp,
-    half_even_div,
-    half_even_units,
-    lead_deviance_micros,
-    line_cost_cents,
-    mean_2dp_from_micros,
-    micro_units,
-    qty_deviance_micros,
-    round_2dp_from_micros,
-)
+from vendorscope.functions.exact_sums import Tally, exact_mean_cents, mean_cents, round_cents
 from vendorscope.functions.ranking import average_rank, average_rank_distributed
 from vendorscope.functions.time import (
     age_in_months,
@@ -25,17 +13,10 @@ from vendorscope.functions.time import (
 )
 
 __all__ = [
-    "exact",
-    "exact_mean_2dp",
-    "exact_round_2dp",
-    "half_even_div",
-    "half_even_units",
-    "lead_deviance_micros",
-    "line_cost_cents",
-    "mean_2dp_from_micros",
-    "micro_units",
-    "qty_deviance_micros",
-    "round_2dp_from_micros",
+    "Tally",
+    "exact_mean_cents",
+    "mean_cents",
+    "round_cents",
     "average_rank",
     "average_rank_distributed",
     "age_in_months",

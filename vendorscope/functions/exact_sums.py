@@ -131,3 +131,16 @@ def round_cents(value: "str | Column") -> Column:
 def mean_cents(name: str) -> Column:
     """Mean of a tallied sum to two decimals; null over no values."""
     return round_cents(F.when(F.col(f"{name}_n") > 0, F.col(name) / F.col(f"{name}_n")))
+
+
+def exact_mean_cents(name: str) -> Column:
+    """Mean of a tallied sum to two decimals with exact ties (203 over 200 gives 1.02); null over no values.
+
+    Looks on which side of the middle between two hundredths the exact mean lies, in products
+    that are whole or have few digits, as those of days or quantities do.
+    """
+    total, count = F.col(name), F.col(f"{name}_n").cast("double")
+    lower = F.rint(total / count * 100 - 0.5)
+    side = F.signum(total * 200 - (lower * 2 + 1) * count)
+    cents = F.when(side > 0, lower + 1).when(side < 0, lower).otherwise(lower + F.pmod(lower, F.lit(2.0)))
+    return F.when(count > 0, cents / 100)

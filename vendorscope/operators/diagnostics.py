@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorscope.functions.numeric import exact
+from vendorscope.functions.exact_sums import Tally
 from vendorscope.sources.schemas import PURCHASE_LINE_COLUMNS
 
 
@@ -81,17 +81,19 @@ def scope_summary(lines: DataFrame) -> DataFrame:
 def supplier_spend(lines: DataFrame) -> DataFrame:
     """Ordered and received value per unit, supplier and normalised currency code.
 
-    Sums are exact decimals; currencies are never converted.
+    Sums are exact; currencies are never converted.
     """
-    return (
-        lines.where(F.col("supplier_id").isNotNull())
-        .withColumn("currency", F.upper(F.trim(F.col("currency_code"))))
-        .groupBy("unit_id", "supplier_id", "currency")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum(exact("total_amount")), F.lit(0)).cast("double").alias("ordered_value"),
-            F.coalesce(F.sum(exact("transaction_value")), F.lit(0)).cast("double").alias("received_value"),
-        )
+    tally = Tally(
+        ("unit_id", "supplier_id", "currency"),
+        {"ordered": "total_amount", "received": "transaction_value"},
+        {"lines": ("count", "1")},
+    )
+    spent = lines.where(F.col("supplier_id").isNotNull()).withColumn("currency", F.upper(F.trim(F.col("currency_code"))))
+    return tally.totals(tally.partial(spent)).select(
+        *tally.keys,
+        "lines",
+        F.coalesce("ordered", F.lit(0.0)).alias("ordered_value"),
+        F.coalesce("received", F.lit(0.0)).alias("received_value"),
     )
 
 

@@ -2,9 +2,9 @@
 
 Plan shape, chosen for skew and scale:
 
-1. The pair statistics are one aggregation of the scoped lines keyed by
+1. The pair statistics are one exact tally of the scoped lines keyed by
    (unit, supplier, item).  Partial aggregation combines a hot supplier's
-   lines map-side before the shuffle.
+   lines map-side before the shuffle; a second, small one unites the scales.
 2. Supplier order totals are a second aggregation of the same scoped lines
    that reads only the six integer columns it needs (a few percent of the
    table's bytes) and also combines map-side.  The alternatives cost more at
@@ -21,17 +21,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorscope.config import FEATURES
-from vendorscope.functions.numeric import (
-    line_cost_cents,
-    mean_2dp_from_micros,
-    micro_units,
-    qty_deviance_micros,
-    round_2dp_from_micros,
-)
+from vendorscope.functions.exact_sums import Tally, mean_cents, round_cents
 from vendorscope.functions.time import age_in_months, recency_days, timestamp_literal
 from vendorscope.operators.cleaning import clean_suppliers
 
@@ -39,35 +33,27 @@ UNIT_PAIR = ("unit_id", "supplier_id", "item_id")
 UNIT_SUPPLIER = ("unit_id", "supplier_id")
 
 
-def pair_line_stats(lines: DataFrame, cost_unit: int = 100_000) -> DataFrame:
-    """Exact per-(unit, supplier, item) sums and counts over purchase lines.
+def line_cost(price: str, qty: str, unit: int = 100_000) -> str:
+    """SQL for a line's received value in ``unit``s, to two decimals."""
+    return f"rint({price} * {qty} / {float(unit)!r}D * 100D) / 100D"
 
-    Values are summed as whole millionths in longs (exact, and primitive
-    aggregation buffers); cost is summed in whole cents.  Lines without a
-    supplier are dropped; lines without an item form a null-item group, which
-    only counts toward the supplier's total order lines.
+
+def pair_tally(cost_unit: int = 100_000, keys: tuple[str, ...] = UNIT_PAIR) -> Tally:
+    """The sums and counts of purchase lines that the features need.
+
+    Lines without an item form a null-item group, which only counts toward the
+    supplier's total order lines.
     """
-    micro = lines.where(F.col("supplier_id").isNotNull()).select(
-        *UNIT_PAIR,
-        "po_id",
-        "issue_date",
-        micro_units("base_price").alias("price_u"),
-        micro_units("receive_qty").alias("received_u"),
-        micro_units("lead_days").alias("lead_u"),
-        qty_deviance_micros("order_qty", "receive_qty").alias("deviance_u"),
-        line_cost_cents("base_price", "receive_qty", cost_unit).alias("cost_cents"),
-    )
-    return micro.groupBy(*UNIT_PAIR).agg(
-        F.count("po_id").alias("po_lines"),
-        F.sum("price_u").alias("price_sum"),
-        F.count("price_u").alias("price_n"),
-        F.sum("received_u").alias("received_sum"),
-        F.sum("lead_u").alias("lead_sum"),
-        F.count("lead_u").alias("lead_n"),
-        F.sum("cost_cents").alias("cost_cents"),
-        F.sum("deviance_u").alias("deviance_sum"),
-        F.count("deviance_u").alias("deviance_n"),
-        F.max("issue_date").alias("last_issue"),
+    return Tally(
+        keys,
+        sums={
+            "price": "base_price",
+            "received": "receive_qty",
+            "lead": "lead_days",
+            "deviance": "order_qty - receive_qty",
+            "cost": line_cost("base_price", "receive_qty", cost_unit),
+        },
+        others={"po_lines": ("count", "po_id"), "last_issue": ("max", "issue_date")},
     )
 
 
@@ -92,23 +78,38 @@ def build_features(
     unit(s).  Pairs whose supplier has no master row in the unit are dropped.
     Means ignore nulls and are null when empty; sums of nothing are 0.
     """
-    stats = pair_line_stats(lines, cost_unit)
+    pairs = pair_tally(cost_unit).partial(lines.where(F.col("supplier_id").isNotNull() & F.col("item_id").isNotNull()))
+    return features_of_pairs(pairs, supplier_frequency(lines), suppliers, as_of)
+
+
+def features_of_pairs(
+    pairs: DataFrame,
+    frequency: DataFrame,
+    suppliers: DataFrame,
+    as_of: "dt.datetime | Column",
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The features from partial rows of :func:`pair_tally` and the suppliers' order lines.
+
+    With ``by``, both tables hold several cases told apart by these columns, on which ``as_of`` may depend.
+    """
     master = clean_suppliers(suppliers).select(*UNIT_SUPPLIER, "registration_date")
-    supplier_side = master.join(supplier_frequency(lines), list(UNIT_SUPPLIER), "inner")
-    clock = timestamp_literal(as_of)
+    supplier_side = master.join(frequency, list(UNIT_SUPPLIER), "inner")
+    clock = timestamp_literal(as_of) if isinstance(as_of, dt.datetime) else as_of
     return (
-        stats.where(F.col("item_id").isNotNull())
-        .join(supplier_side, list(UNIT_SUPPLIER), "inner")
+        pair_tally(keys=(*by, *UNIT_PAIR)).totals(pairs)
+        .join(supplier_side, [*by, *UNIT_SUPPLIER], "inner")
         .select(
+            *by,
             *UNIT_PAIR,
-            mean_2dp_from_micros("price_sum", "price_n").alias("base_price"),
-            round_2dp_from_micros("coalesce(received_sum, 0)").alias("receive_qty"),
-            mean_2dp_from_micros("lead_sum", "lead_n").alias("time_to_deliver"),
+            mean_cents("price").alias("base_price"),
+            round_cents(F.coalesce(F.col("received"), F.lit(0.0))).alias("receive_qty"),
+            mean_cents("lead").alias("time_to_deliver"),
             F.col("po_lines").alias("item_sup_freq"),
             F.col("total_sup_freq"),
-            (F.coalesce(F.col("cost_cents"), F.lit(0)).cast("double") / 100).alias("cost_lac"),
+            round_cents(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost_lac"),
             age_in_months("registration_date", clock).alias("age_in_months"),
-            mean_2dp_from_micros("deviance_sum", "deviance_n").alias("qty_deviance"),
+            mean_cents("deviance").alias("qty_deviance"),
             recency_days("last_issue", clock).alias("recency"),
         )
     )

@@ -1,7 +1,6 @@
 """MLlib regressors that learn the composite score from the nine features.
 
-Each model is a two-stage ``PipelineModel`` (VectorAssembler + regressor), so
-a saved model reads the feature columns directly.  Training is distributed:
+Each model is a ``PipelineModel`` that reads the feature columns directly.  Training is distributed:
 tree learners aggregate split statistics per partition and least squares
 aggregates a 10x10 Gram matrix; only those summaries reach the driver.
 
@@ -21,7 +20,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
-    LinearRegression,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from vendorscope.config import FEATURES, MODEL_NAMES, ShortlistConfig
+from vendorscope.operators.least_squares import LeastSquares
 
 VECTOR = "feature_vector"
 LABEL = "score"
@@ -59,9 +58,6 @@ def estimators(config: ShortlistConfig, tree_memory_mb: int = 128) -> dict[str,
             maxMemoryInMB=memory,
             **common,
         ),
-        "linear": LinearRegression(
-            regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal", **common
-        ),
         "decision_tree": DecisionTreeRegressor(
             maxDepth=config.tree_depth,
             maxBins=config.max_bins,
@@ -83,7 +79,8 @@ def estimators(config: ShortlistConfig, tree_memory_mb: int = 128) -> dict[str,
             **common,
         ),
     }
-    return {name: Pipeline(stages=[_assembler(), regressors[name]]) for name in MODEL_NAMES}
+    pipelines = {name: Pipeline(stages=[_assembler(), regressor]) for name, regressor in regressors.items()}
+    return pipelines | {"linear": Pipeline(stages=[LeastSquares(FEATURES, LABEL)])}
 
 
 def training_layout(df: DataFrame, partitions: int) -> DataFrame:

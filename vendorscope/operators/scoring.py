@@ -66,17 +66,20 @@ def rank_in_item(
     return df.withColumn(name, average_rank(value, by, descending=best_first))
 
 
-def keep_top(df: DataFrame, k: int, ties: str, rank: str = "supplier_rank") -> DataFrame:
-    """Keep shortlisted rows.
+def is_top(rank: "str | Column", k: int, ties: str) -> Column:
+    """Whether a rank is shortlisted.
 
-    ``ties="within"`` keeps every rank <= k; ``ties="exact"`` keeps ranks equal
-    to exactly 1, 2, ..., k, so a two-way tie for first (1.5) keeps neither row.
+    ``ties="within"`` takes every rank <= k; ``ties="exact"`` takes ranks equal
+    to exactly 1, 2, ..., k, so a two-way tie for first (1.5) takes neither row.
     Neither rule promises exactly k rows per item.
     """
-    col = F.col(rank)
-    if ties == "within":
-        return df.where(col <= F.lit(float(k)))
-    return df.where(col.isin([float(i) for i in range(1, k + 1)]))
+    col = F.col(rank) if isinstance(rank, str) else rank
+    return col <= F.lit(float(k)) if ties == "within" else col.isin([float(i) for i in range(1, k + 1)])
+
+
+def keep_top(df: DataFrame, k: int, ties: str, rank: str = "supplier_rank") -> DataFrame:
+    """Keep shortlisted rows (see :func:`is_top`)."""
+    return df.where(is_top(rank, k, ties))
 
 
 def shortlist_rows(ranked: DataFrame, as_of: dt.datetime, unit_id: int | None = None) -> DataFrame:

@@ -1,32 +1,16 @@
 -- Nine features per (unit, supplier, item) of every unit, item type 1, organization 11,
--- as of 2025-01-01, each unit with its own master (DuckDB).
--- Values are carried as integers of 1e-6 units, so sums are exact; rounding is
--- half-to-even via a floor remainder.
+-- as of 2025-01-01, over views procurement_info and supplier_info (DuckDB).
+-- Doubles are summed as whole numbers of 2**-70, so totals are exact; every value is
+-- rounded to two decimals as a double: times 100, half-to-even, over 100.
 WITH lines AS (
     SELECT unit_id, supplier_id, item_id, po_id, issue_date,
-           CAST(round(CASE WHEN isnan(base_price) THEN NULL ELSE base_price END * 1000000) AS HUGEINT) AS price_u,
-           CAST(round(CASE WHEN isnan(receive_qty) THEN NULL ELSE receive_qty END * 1000000) AS HUGEINT) AS recv_u,
-           CAST(round(CASE WHEN isnan(order_qty) THEN NULL ELSE order_qty END * 1000000) AS HUGEINT) AS ord_u,
-           CAST(round(CASE WHEN isnan(lead_days) THEN NULL ELSE lead_days END * 1000000) AS HUGEINT) AS lead_u
+           CASE WHEN isnan(base_price) THEN NULL ELSE base_price END AS price,
+           CASE WHEN isnan(receive_qty) THEN NULL ELSE receive_qty END AS received,
+           CASE WHEN isnan(order_qty) THEN NULL ELSE order_qty END AS ordered,
+           CASE WHEN isnan(lead_days) THEN NULL ELSE lead_days END AS lead
     FROM procurement_info
     WHERE item_type_id = 1 AND purchase_org_id = 11 AND supplier_id IS NOT NULL
 ),
-line_cost AS (
-    SELECT *,
-           price_u * recv_u AS cost_n,
-           CAST(1000000000000000 AS HUGEINT) AS cost_d
-    FROM lines
-),
-line_cost_r AS (
-    SELECT *, ((cost_n % cost_d) + cost_d) % cost_d AS cost_r FROM line_cost
-),
-line_cents AS (
-    SELECT *,
-           (cost_n - cost_r) // cost_d
-             + CASE WHEN 2 * cost_r > cost_d OR (2 * cost_r = cost_d AND ((cost_n - cost_r) // cost_d) % 2 <> 0)
-                    THEN 1 ELSE 0 END AS cost_cents
-    FROM line_cost_r
-),
 master AS (
     SELECT unit_id, supplier_id, registration_date
     FROM (SELECT *, row_number() OVER (PARTITION BY unit_id, supplier_id ORDER BY row_seq) AS rn
@@ -38,57 +22,33 @@ totals AS (
 ),
 pairs AS (
     SELECT unit_id, supplier_id, item_id,
-           sum(price_u) * 100 AS price_n, count(price_u) * 1000000 AS price_d,
-           coalesce(sum(recv_u), 0) * 100 AS recv_n, CAST(1000000 AS HUGEINT) AS recv_d,
-           sum(lead_u) * 100 AS lead_n, count(lead_u) * 1000000 AS lead_d,
-           sum(ord_u - recv_u) * 100 AS dev_n, count(ord_u - recv_u) * 1000000 AS dev_d,
+           CAST(sum(CAST(price * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 AS price, count(price) AS price_n,
+           CAST(sum(CAST(received * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 AS received,
+           CAST(sum(CAST(lead * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 AS lead, count(lead) AS lead_n,
+           CAST(sum(CAST((ordered - received) * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 AS deviance, count(ordered - received) AS deviance_n,
+           CAST(sum(CAST((round_even(price * received / 100000 * 100, 0) / 100) * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 AS cost,
            count(po_id) AS item_sup_freq,
-           coalesce(sum(cost_cents), 0) AS cost_cents,
            max(issue_date) AS last_issue
-    FROM line_cents
+    FROM lines
     WHERE item_id IS NOT NULL
     GROUP BY unit_id, supplier_id, item_id
 ),
-rem AS (
-    SELECT *,
-           CASE WHEN price_d > 0 THEN ((price_n % price_d) + price_d) % price_d END AS price_r,
-           ((recv_n % recv_d) + recv_d) % recv_d AS recv_r,
-           CASE WHEN lead_d > 0 THEN ((lead_n % lead_d) + lead_d) % lead_d END AS lead_r,
-           CASE WHEN dev_d > 0 THEN ((dev_n % dev_d) + dev_d) % dev_d END AS dev_r
-    FROM pairs
-),
-quo AS (
-    SELECT *,
-           (price_n - price_r) // price_d AS price_q,
-           (recv_n - recv_r) // recv_d AS recv_q,
-           (lead_n - lead_r) // lead_d AS lead_q,
-           (dev_n - dev_r) // dev_d AS dev_q
-    FROM rem
-),
-rounded AS (
-    SELECT unit_id, supplier_id, item_id, item_sup_freq, cost_cents, last_issue,
-           (price_q + CASE WHEN 2 * price_r > price_d OR (2 * price_r = price_d AND price_q % 2 <> 0) THEN 1 ELSE 0 END) / 100.0 AS base_price,
-           (recv_q + CASE WHEN 2 * recv_r > recv_d OR (2 * recv_r = recv_d AND recv_q % 2 <> 0) THEN 1 ELSE 0 END) / 100.0 AS receive_qty,
-           (lead_q + CASE WHEN 2 * lead_r > lead_d OR (2 * lead_r = lead_d AND lead_q % 2 <> 0) THEN 1 ELSE 0 END) / 100.0 AS time_to_deliver,
-           (dev_q + CASE WHEN 2 * dev_r > dev_d OR (2 * dev_r = dev_d AND dev_q % 2 <> 0) THEN 1 ELSE 0 END) / 100.0 AS qty_deviance
-    FROM quo
-),
 clock AS (
     SELECT epoch_us(TIMESTAMP '2025-01-01 00:00:00') AS now_us
 )
 SELECT p.unit_id, p.supplier_id, p.item_id,
-       CAST(p.base_price AS DOUBLE) AS base_price,
-       CAST(p.receive_qty AS DOUBLE) AS receive_qty,
-       CAST(p.time_to_deliver AS DOUBLE) AS time_to_deliver,
+       round_even(p.price / nullif(p.price_n, 0) * 100, 0) / 100 AS base_price,
+       round_even(coalesce(p.received, 0) * 100, 0) / 100 AS receive_qty,
+       round_even(p.lead / nullif(p.lead_n, 0) * 100, 0) / 100 AS time_to_deliver,
        p.item_sup_freq,
        t.total_sup_freq,
-       CAST(p.cost_cents AS DOUBLE) / 100.0 AS cost_lac,
+       round_even(coalesce(p.cost, 0) * 100, 0) / 100 AS cost_lac,
        CAST(CASE WHEN c.now_us - epoch_us(m.registration_date) >= 0
                  THEN (c.now_us - epoch_us(m.registration_date)) // 2592000000000
                  ELSE -((epoch_us(m.registration_date) - c.now_us) // 2592000000000) END AS BIGINT) AS age_in_months,
-       CAST(p.qty_deviance AS DOUBLE) AS qty_deviance,
+       round_even(p.deviance / nullif(p.deviance_n, 0) * 100, 0) / 100 AS qty_deviance,
        CAST(floor((c.now_us - epoch_us(p.last_issue)) / 86400000000.0) AS BIGINT) AS recency
-FROM rounded p
+FROM pairs p
 JOIN master m ON m.unit_id = p.unit_id AND m.supplier_id = p.supplier_id
 JOIN totals t ON t.unit_id = p.unit_id AND t.supplier_id = p.supplier_id
 CROSS JOIN clock c

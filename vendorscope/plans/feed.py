@@ -25,7 +25,7 @@ from vendorscope.streaming.landing import (
     start_landing,
 )
 from vendorscope.streaming.refresh import start_refresh_on_arrival
-from vendorscope.streaming.running_totals import PairProfile, SupplierActivity, current_totals, start_running_totals
+from vendorscope.streaming.running_totals import PAIR_PROFILE, SUPPLIER_ACTIVITY, current_totals, start_running_totals
 
 # Clock of the last recompute once the whole feed has arrived.
 FEED_AS_OF = dt.datetime(2025, 1, 4)
@@ -93,14 +93,14 @@ def _totals(spark: SparkSession, data: "str | Sources", store, spec) -> DataFram
 
 def stream_pair_profile(spark: SparkSession, data: "str | Sources", store: "FeedStore | str | None" = None) -> DataFrame:
     """Running per (unit, supplier, item) line counts, receipts, price sums and last issue."""
-    return _totals(spark, data, store, PairProfile())
+    return _totals(spark, data, store, PAIR_PROFILE)
 
 
 def stream_supplier_activity(
     spark: SparkSession, data: "str | Sources", store: "FeedStore | str | None" = None
 ) -> DataFrame:
     """Running per (unit, supplier) line counts, ordered value, first order and last issue."""
-    return _totals(spark, data, store, SupplierActivity())
+    return _totals(spark, data, store, SUPPLIER_ACTIVITY)
 
 
 def late_feed_lines(spark: SparkSession, data_dir: str, threshold_days: int = 30) -> DataFrame:

@@ -1,22 +1,17 @@
--- Per item, supplier and quarter of the order date (unit 144 scope): lines, exact
--- half-even mean price, and its change from the pair's previous quarter.
+-- Per item, supplier and quarter of the order date (unit 144 scope): lines,
+-- mean price to two decimals, and its change from the pair's previous quarter.
 WITH lines AS (
     SELECT item_id, supplier_id, CAST(date_trunc('quarter', po_date) AS DATE) AS quarter,
-           CAST(round(base_price * 1000000) AS HUGEINT) AS price_u
+           base_price AS price
     FROM procurement_info
     WHERE unit_id = 144 AND item_type_id = 1 AND purchase_org_id = 11
       AND supplier_id IS NOT NULL AND item_id IS NOT NULL AND po_date IS NOT NULL
       AND base_price IS NOT NULL AND NOT isnan(base_price)
 ),
-agg AS (
-    SELECT item_id, supplier_id, quarter, count(*) AS lines, sum(price_u) AS n, count(*) * 10000 AS d
-    FROM lines GROUP BY item_id, supplier_id, quarter
-),
-rem AS (SELECT *, ((n % d) + d) % d AS r FROM agg),
 means AS (
-    SELECT item_id, supplier_id, quarter, lines,
-           CAST(((n - r) // d + CASE WHEN 2 * r > d OR (2 * r = d AND ((n - r) // d) % 2 <> 0) THEN 1 ELSE 0 END) AS DOUBLE) / 100.0 AS mean_price
-    FROM rem
+    SELECT item_id, supplier_id, quarter, count(*) AS lines,
+           round_even(CAST(sum(CAST(price * 1180591620717411303424.0 AS HUGEINT)) AS DOUBLE) / 1180591620717411303424.0 / count(*) * 100, 0) / 100 AS mean_price
+    FROM lines GROUP BY item_id, supplier_id, quarter
 )
 SELECT item_id, supplier_id, quarter, lines, mean_price,
        round(mean_price - lag(mean_price) OVER (PARTITION BY item_id, supplier_id ORDER BY quarter), 2) AS price_change

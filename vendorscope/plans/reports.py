@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorscope.config import AS_WRITTEN, BEST_FIRST, FEATURES, MODEL_NAMES, ShortlistConfig
-from vendorscope.functions.numeric import lead_deviance_micros, mean_2dp_from_micros, micro_units
+from vendorscope.functions.exact_sums import Tally, exact_mean_cents, mean_cents
 from vendorscope.operators import diagnostics
 from vendorscope.operators.cleaning import clean_suppliers
 from vendorscope.operators.evaluation import choose_model, holdout_flag, leaderboard, r_squared_table
@@ -182,12 +182,10 @@ def lead_deviance(spark: SparkSession, data_dir: str, config: ShortlistConfig =
         F.col("supplier_id").isNotNull() & F.col("item_id").isNotNull()
     )
     master = clean_suppliers(load_suppliers(spark, src.suppliers, config.unit_id)).select("unit_id", "supplier_id")
-    per_pair = lines.groupBy("unit_id", "supplier_id", "item_id").agg(
-        F.sum(lead_deviance_micros("lead_days", config.standard_lead_days)).alias("dev_sum"),
-        F.count("lead_days").alias("dev_n"),
-    )
+    tally = Tally(("unit_id", "supplier_id", "item_id"), {"deviance": f"{float(config.standard_lead_days)!r}D - lead_days"})
+    per_pair = tally.totals(tally.partial(lines))
     return per_pair.join(master, ["unit_id", "supplier_id"], "left_semi").select(
-        "supplier_id", "item_id", mean_2dp_from_micros("dev_sum", "dev_n").alias("lead_deviance")
+        "supplier_id", "item_id", exact_mean_cents("deviance").alias("lead_deviance")
     )
 
 
@@ -305,33 +303,30 @@ def supplier_delivery_performance(
 
     Per supplier of the scoped lines: lines; timed_lines (with a lead time);
     on_time_share, the share of timed lines within the standard lead time;
-    mean_lead_days (exact, half-even to 2 decimals); and full_receipt_share,
+    mean_lead_days (2 decimals); and full_receipt_share,
     the share of lines with both quantities whose receipt covers the order.
     """
     lines = scoped_lines(spark, data_dir, config).where(F.col("supplier_id").isNotNull())
     both = F.col("order_qty").isNotNull() & F.col("receive_qty").isNotNull()
-    per_supplier = lines.select(
-        "supplier_id",
-        "lead_days",
-        micro_units("lead_days").alias("lead_u"),
-        F.when(both, F.col("receive_qty") >= F.col("order_qty")).alias("full"),
-    ).groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("lead_days").alias("timed_lines"),
-        F.count_if(F.col("lead_days") <= F.lit(float(config.standard_lead_days))).alias("on_time"),
-        F.sum("lead_u").alias("lead_sum"),
-        F.count("full").alias("with_quantities"),
-        F.count_if("full").alias("full_receipts"),
+    flagged = lines.withColumn("full", F.when(both, F.col("receive_qty") >= F.col("order_qty")))
+    tally = Tally(
+        ("supplier_id",),
+        {"lead": "lead_days"},
+        {
+            "lines": ("count", "1"),
+            "on_time": ("count", f"if(lead_days <= {config.standard_lead_days}, 1, NULL)"),
+            "with_quantities": ("count", "full"),
+            "full_receipts": ("count", "if(full, 1, NULL)"),
+        },
     )
-    return per_supplier.select(
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return tally.totals(tally.partial(flagged)).select(
         "supplier_id",
         "lines",
-        "timed_lines",
-        F.when(F.col("timed_lines") > 0, F.col("on_time") / F.col("timed_lines")).alias("on_time_share"),
-        mean_2dp_from_micros("lead_sum", "timed_lines").alias("mean_lead_days"),
-        F.when(F.col("with_quantities") > 0, F.col("full_receipts") / F.col("with_quantities")).alias(
-            "full_receipt_share"
-        ),
+        F.col("lead_n").alias("timed_lines"),
+        share("on_time", "lead_n").alias("on_time_share"),
+        mean_cents("lead").alias("mean_lead_days"),
+        share("full_receipts", "with_quantities").alias("full_receipt_share"),
     )
 
 
@@ -339,8 +334,8 @@ def item_price_trend(spark: SparkSession, data_dir: str, config: ShortlistConfig
     """Quarterly unit price of every supplier of every item, and its change.
 
     Over the scoped lines with a supplier, item, order date and price: per
-    (item, supplier, quarter of the order date) the lines and the exact mean
-    price (half-even, 2 decimals), and the change from that pair's previous
+    (item, supplier, quarter of the order date) the lines and the mean
+    price (2 decimals), and the change from that pair's previous
     quarter with orders (null for its first).  Shows whether a supplier's
     price advantage on an item holds over time.  The change looks back along
     one pair's quarters only, so each window partition is a handful of rows.
@@ -351,16 +346,9 @@ def item_price_trend(spark: SparkSession, data_dir: str, config: ShortlistConfig
         & F.col("po_date").isNotNull()
         & F.col("base_price").isNotNull()
     )
-    quarterly = (
-        lines.select(
-            "item_id",
-            "supplier_id",
-            F.trunc(F.to_date("po_date"), "quarter").alias("quarter"),
-            micro_units("base_price").alias("price_u"),
-        )
-        .groupBy("item_id", "supplier_id", "quarter")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price_u").alias("price_sum"))
-        .select("item_id", "supplier_id", "quarter", "lines", mean_2dp_from_micros("price_sum", "lines").alias("mean_price"))
+    tally = Tally(("item_id", "supplier_id", "quarter"), {"price": "base_price"})
+    quarterly = tally.totals(tally.partial(lines.withColumn("quarter", F.trunc(F.to_date("po_date"), "quarter")))).select(
+        "item_id", "supplier_id", "quarter", F.col("price_n").alias("lines"), mean_cents("price").alias("mean_price")
     )
     previous = F.lag("mean_price").over(Window.partitionBy("item_id", "supplier_id").orderBy("quarter"))
     return quarterly.withColumn("price_change", F.round(F.col("mean_price") - previous, 2))

@@ -89,7 +89,7 @@ def _read_landed(spark: SparkSession, table: str, columns: Sequence[str]) -> Dat
     schema = _schema(columns)
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).select(*columns)
 
 
 def add_delivery(new: DataFrame, table: str, columns: Sequence[str], delivery: str) -> None:
@@ -134,9 +134,9 @@ def read_landed(spark: SparkSession, store: FeedStore) -> DataFrame:
     return _read_landed(spark, store.history_landed, ACCEPTED_COLUMNS)
 
 
-def read_deliveries(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Accepted feed records with the delivery that landed them."""
-    return _read_landed(spark, store.history_landed, (*ACCEPTED_COLUMNS, DELIVERY))
+def read_delivery(spark: SparkSession, store: FeedStore, delivery: str) -> DataFrame:
+    """Accepted feed records that one delivery landed."""
+    return _read_landed(spark, f"{store.history_landed}/{DELIVERY}={delivery}", ACCEPTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: FeedStore) -> DataFrame:
@@ -162,12 +162,12 @@ def start_landing(
     spark: SparkSession,
     feed_path: str,
     store: FeedStore,
-    on_landed: Callable[[SparkSession, int], None] | None = None,
+    on_landed: Callable[[SparkSession, str], None] | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
     query_name: str = "landing",
 ) -> StreamingQuery:
-    """Stream ``feed_path`` into ``store``; ``on_landed`` runs after each landed micro-batch.
+    """Stream ``feed_path`` into ``store``; ``on_landed`` gets the name of each landed delivery.
 
     Without ``processing_time`` the query consumes what is available and stops
     (``availableNow``); with it the query keeps polling at that interval.
@@ -176,9 +176,10 @@ def start_landing(
     stream = feed_stream(spark, folder, glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        land_records(batch, store, f"{query_name}-{epoch_id:09d}")
+        delivery = f"{query_name}-{epoch_id:09d}"
+        land_records(batch, store, delivery)
         if on_landed is not None:
-            on_landed(batch.sparkSession, epoch_id)
+            on_landed(batch.sparkSession, delivery)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint(query_name))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

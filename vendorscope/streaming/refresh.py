@@ -1,11 +1,11 @@
 """Keep the published shortlist current as purchase-line batches arrive.
 
-The shortlist is not incrementally maintainable: one new line moves its
-supplier's total for every item, ages and recencies move with the clock, and
-ranks are global within an item.  So the stream keeps no operator state of its
-own; after each landed micro-batch it recomputes the score shortlist from the
-full history and replaces the published table.  The result depends only on
-which records have landed, not on how they were grouped into batches.
+Scores cannot be patched line by line: one new line moves its supplier's total for every
+item, ages and recencies move with the clock, and ranks are global within an item.  But all
+of them follow from exact sums and counts per pair.  Each landed delivery adds its own
+partial sums, and a refresh rebuilds the shortlist from these pair rows without reading
+purchase lines.  The result depends only on which records have landed, not on how they
+were grouped into batches.
 """
 
 from __future__ import annotations
@@ -16,24 +16,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendorscope.config import ShortlistConfig
 from vendorscope.operators.cleaning import filter_scope
-from vendorscope.operators.features import build_features
+from vendorscope.operators.features import UNIT_SUPPLIER, features_of_pairs
 from vendorscope.operators.scoring import composite_score
-from vendorscope.sources.schemas import PURCHASE_LINE_COLUMNS
 from vendorscope.sources.sinks import replace_table
 from vendorscope.sources.tables import load_suppliers
-from vendorscope.streaming.landing import FeedStore, bootstrap_history, read_history, start_landing
+from vendorscope.streaming.landing import FeedStore, bootstrap_history, start_landing
+from vendorscope.streaming.running_totals import add_delivery_totals, feature_pairs, partial_totals
 
 
-def recompute_from_history(
-    spark: SparkSession, store: FeedStore, suppliers_source: str, target: str, config: ShortlistConfig
+def republish(
+    spark: SparkSession,
+    store: FeedStore,
+    purchases_source: str,
+    suppliers_source: str,
+    target: str,
+    config: ShortlistConfig,
 ) -> None:
-    """Score shortlist over the landed history, replacing the published table."""
+    """Score shortlist over the history's pair sums, replacing the published table."""
     from vendorscope.plans.shortlist import shortlist_from_scores
 
-    history = read_history(spark, store).select(*PURCHASE_LINE_COLUMNS)
-    lines = filter_scope(history.where(F.col("unit_id") == F.lit(config.unit_id)), config.item_type_id, config.purchase_org_id)
+    totals = partial_totals(spark, purchases_source, store, feature_pairs(config.cost_unit))
+    own = filter_scope(totals.where(F.col("unit_id") == config.unit_id), config.item_type_id, config.purchase_org_id)
+    frequency = own.groupBy(*UNIT_SUPPLIER).agg(F.sum("po_lines").alias("total_sup_freq"))
     suppliers = load_suppliers(spark, suppliers_source, config.unit_id)
-    scored = composite_score(build_features(lines, suppliers, config.as_of, config.cost_unit))
+    features = features_of_pairs(own.where(F.col("item_id").isNotNull()), frequency, suppliers, config.as_of)
+    scored = composite_score(features, method=config.rank_method)
     replace_table(shortlist_from_scores(scored, config), target)
 
 
@@ -48,17 +55,18 @@ def start_refresh_on_arrival(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Land each arriving micro-batch, then republish the shortlist from the full history."""
+    """Land each arriving micro-batch, then republish the shortlist."""
     bootstrap_history(spark, purchases_source, store)
 
-    def republish(session: SparkSession, epoch_id: int) -> None:
-        recompute_from_history(session, store, suppliers_source, target, config)
+    def refresh(session: SparkSession, delivery: str) -> None:
+        add_delivery_totals(session, store, feature_pairs(config.cost_unit), delivery)
+        republish(session, store, purchases_source, suppliers_source, target, config)
 
     return start_landing(
         spark,
         feed_path,
         store,
-        on_landed=republish,
+        on_landed=refresh,
         max_files_per_trigger=max_files_per_trigger,
         processing_time=processing_time,
         query_name="refresh",

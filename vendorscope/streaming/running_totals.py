@@ -1,140 +1,111 @@
-"""Running totals per supplier-item and per supplier, kept as lines arrive.
+"""Running totals of the purchase history, kept as lines arrive.
 
-Every landed delivery gets a small table of partial counts and exact sums per key,
-written once it has landed; the purchase extract gets one too, on first use.  The
-current totals combine these tables, so they count each landed record once however
-late it arrives, and reading them scans no purchase lines.
+Every landed delivery gets a small table of mergeable partial sums per key, written right
+after it has landed; the purchase extract gets one too, on first use.  The current
+totals combine these tables, so they count each landed record once however late it
+arrives, and reading them scans no purchase lines.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vendorscope.functions.numeric import MICROS, micro_units
-from vendorscope.session import path_exists
+from vendorscope.functions.exact_sums import Tally
+from vendorscope.operators.features import pair_tally
+from vendorscope.session import folder_names, path_exists
 from vendorscope.sources.tables import load_purchases
-from vendorscope.streaming.landing import DELIVERY, FeedStore, read_deliveries, start_landing
+from vendorscope.streaming.landing import DELIVERY, FeedStore, read_delivery, start_landing
 
+SCOPED_PAIR = ("unit_id", "item_type_id", "purchase_org_id", "supplier_id", "item_id")
 
-def from_micros(total: Column) -> Column:
-    """A sum of whole millionths as the nearest double of its exact decimal value."""
-    return (total.cast("decimal(38,0)") / F.lit(MICROS)).cast("double")
 
+@dataclasses.dataclass(frozen=True)
+class RunningTotals:
+    """A tally of the rows that have all ``required`` columns, and the columns that its totals are shown as."""
 
-def _sum(column: str) -> Column:
-    """Exact sum in whole millionths, wide enough for any number of lines."""
-    return F.sum(micro_units(column).cast("decimal(20,0)"))
+    name: str
+    tally: Tally
+    required: Sequence[str]
+    shown: Sequence[str] = ("*",)
 
+    def partial(self, lines: DataFrame) -> DataFrame:
+        return self.tally.partial(lines.where(" AND ".join(f"{column} IS NOT NULL" for column in self.required)))
 
-class TotalsSpec:
-    """Keys, partial aggregates, and how partial results combine into final columns."""
 
-    name: str = ""
-    keys: tuple[str, ...] = ()
+PAIR_PROFILE = RunningTotals(
+    "pair_profile",
+    Tally(
+        ("unit_id", "supplier_id", "item_id"),
+        {"received": "receive_qty", "price": "base_price"},
+        {"lines": ("count", "1"), "po_lines": ("count", "po_id"), "last_issue": ("max", "issue_date")},
+    ),
+    required=("unit_id", "supplier_id", "item_id"),
+    shown=(
+        "unit_id", "supplier_id", "item_id", "lines", "po_lines", "coalesce(received, 0D) AS received",
+        "price AS price_sum", "price_n AS price_count", "last_issue",
+    ),
+)
 
-    def partials(self) -> list[Column]:
-        raise NotImplementedError
+SUPPLIER_ACTIVITY = RunningTotals(
+    "supplier_activity",
+    Tally(
+        ("unit_id", "supplier_id"),
+        {"ordered": "total_amount"},
+        {"lines": ("count", "1"), "first_po": ("min", "po_date"), "last_issue": ("max", "issue_date")},
+    ),
+    required=("unit_id", "supplier_id"),
+    shown=("unit_id", "supplier_id", "lines", "coalesce(ordered, 0D) AS ordered_value", "first_po", "last_issue"),
+)
 
-    def combine(self) -> list[Column]:
-        raise NotImplementedError
 
+def feature_pairs(cost_unit: int = 100_000) -> RunningTotals:
+    """What the supplier features need, by scope; lines without an item count for their supplier."""
+    return RunningTotals(f"feature_pairs_{cost_unit}", pair_tally(cost_unit, SCOPED_PAIR), required=("supplier_id",))
 
-class PairProfile(TotalsSpec):
-    """Per (unit, supplier, item): lines, order lines, receipts, price sum and count, last issue."""
 
-    name = "pair_profile"
-    keys = ("unit_id", "supplier_id", "item_id")
+def add_delivery_totals(spark: SparkSession, store: FeedStore, kept: RunningTotals, delivery: str) -> None:
+    """Write the partial totals of one landed delivery; doing it again replaces them."""
+    target = f"{store.totals(kept.name)}/landed/{DELIVERY}={delivery}"
+    kept.partial(read_delivery(spark, store, delivery)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).parquet(target)
 
-    def partials(self) -> list[Column]:
-        return [
-            F.count(F.lit(1)).alias("lines"),
-            F.count("po_id").alias("po_lines"),
-            _sum("receive_qty").alias("received"),
-            _sum("base_price").alias("price_sum"),
-            F.count("base_price").alias("price_count"),
-            F.max("issue_date").alias("last_issue"),
-        ]
 
-    def combine(self) -> list[Column]:
-        return [
-            F.sum("lines").cast("long").alias("lines"),
-            F.sum("po_lines").cast("long").alias("po_lines"),
-            from_micros(F.coalesce(F.sum("received"), F.lit(0))).alias("received"),
-            from_micros(F.sum("price_sum")).alias("price_sum"),
-            F.sum("price_count").cast("long").alias("price_count"),
-            F.max("last_issue").alias("last_issue"),
-        ]
+def partial_totals(spark: SparkSession, purchases_source: str, store: FeedStore, kept: RunningTotals) -> DataFrame:
+    """Merged partial rows of the purchase extract and every landed delivery.
 
-
-class SupplierActivity(TotalsSpec):
-    """Per (unit, supplier): lines, ordered value, first order and last issue."""
-
-    name = "supplier_activity"
-    keys = ("unit_id", "supplier_id")
-
-    def partials(self) -> list[Column]:
-        return [
-            F.count(F.lit(1)).alias("lines"),
-            _sum("total_amount").alias("ordered_value"),
-            F.min("po_date").alias("first_po"),
-            F.max("issue_date").alias("last_issue"),
-        ]
-
-    def combine(self) -> list[Column]:
-        return [
-            F.sum("lines").cast("long").alias("lines"),
-            from_micros(F.coalesce(F.sum("ordered_value"), F.lit(0))).alias("ordered_value"),
-            F.min("first_po").alias("first_po"),
-            F.max("last_issue").alias("last_issue"),
-        ]
-
-
-def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return df.where(cond)
-
-
-def _partial_totals(lines: DataFrame, spec: TotalsSpec) -> DataFrame:
-    return _keyed(lines, spec.keys).groupBy(*spec.keys).agg(*spec.partials())
-
-
-def update_totals(spark: SparkSession, store: FeedStore, spec: TotalsSpec) -> None:
-    """Write the partial totals of landed deliveries that have none yet."""
-    landed = read_deliveries(spark, store)
-    for row in landed.select(DELIVERY).distinct().collect():  # one row per micro-batch
-        target = f"{store.totals(spec.name)}/landed/{DELIVERY}={row[DELIVERY]}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            own = landed.where(F.col(DELIVERY) == row[DELIVERY])
-            _partial_totals(own, spec).write.mode("overwrite").parquet(target)
+    Deliveries that other jobs landed without totals are caught up on first; they show in the folder names.
+    """
+    base, landed = f"{store.totals(kept.name)}/base", f"{store.totals(kept.name)}/landed"
+    if not path_exists(spark, f"{base}/_SUCCESS"):
+        history = path_exists(spark, f"{store.history_base}/_SUCCESS")
+        lines = load_purchases(spark, store.history_base if history else purchases_source, None)
+        kept.partial(lines).write.mode("overwrite").parquet(base)
+    have = {name for name in folder_names(spark, landed) if path_exists(spark, f"{landed}/{name}/_SUCCESS")}
+    for name in sorted(set(folder_names(spark, store.history_landed)) - have):
+        add_delivery_totals(spark, store, kept, name.removeprefix(f"{DELIVERY}="))
+    parts = spark.read.parquet(base)
+    if folder_names(spark, landed):
+        parts = parts.unionByName(spark.read.schema(parts.schema).parquet(landed).select(*parts.columns))
+    return kept.tally.merge(parts)
 
 
 def start_running_totals(
-    spark: SparkSession, feed_path: str, store: FeedStore, spec: TotalsSpec, processing_time: str | None = None
+    spark: SparkSession, feed_path: str, store: FeedStore, kept: RunningTotals, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Land arriving records in ``store`` and keep ``spec``'s totals of them."""
+    """Land arriving records in ``store`` and keep totals of them."""
 
-    def summarize(session: SparkSession, epoch_id: int) -> None:
-        update_totals(session, store, spec)
+    def summarize(session: SparkSession, delivery: str) -> None:
+        add_delivery_totals(session, store, kept, delivery)
 
     return start_landing(spark, feed_path, store, on_landed=summarize, processing_time=processing_time)
 
 
-def current_totals(
-    spark: SparkSession, purchases_source: str, store: FeedStore, spec: TotalsSpec
-) -> DataFrame:
+def current_totals(spark: SparkSession, purchases_source: str, store: FeedStore, kept: RunningTotals) -> DataFrame:
     """Totals of the purchase extract and every landed delivery, combined."""
-    base = f"{store.totals(spec.name)}/base"
-    if not path_exists(spark, f"{base}/_SUCCESS"):
-        _partial_totals(load_purchases(spark, purchases_source, None), spec).write.mode("overwrite").parquet(base)
-    update_totals(spark, store, spec)
-    parts = spark.read.parquet(base)
-    landed = f"{store.totals(spec.name)}/landed"
-    if path_exists(spark, landed):
-        parts = parts.unionByName(spark.read.schema(parts.schema).parquet(landed).select(*parts.columns))
-    return parts.groupBy(*spec.keys).agg(*spec.combine())
+    return kept.tally.totals(partial_totals(spark, purchases_source, store, kept)).selectExpr(*kept.shown)
