@@ -2,12 +2,17 @@
 
 import datetime as dt
 import os
+import threading
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.sqlcheck import assert_same_rows
 from vendorscope.plans import publish, shortlist
-from vendorscope.session import path_exists, workspace_path
+from vendorscope.session import path_exists
 from vendorscope.sources.schemas import SHORTLIST_SCHEMA
 from vendorscope.sources.sinks import classify_changes, merge_by_key, replace_table, upsert_table
+from vendorscope.sources.snapshots import read_manifest
 from vendorscope.sources.tables import Sources, load_published
 
 T0 = dt.datetime(2024, 12, 31, 22)
@@ -33,13 +38,9 @@ def test_replace_is_whole_and_idempotent(spark, scratch_dir):
     target = os.path.join(scratch_dir, "published")
     _table(spark, [(145, 9, 900, 1.0, 1.0, T0)]).write.parquet(target)
     new = _table(spark, [(144, 1, 100, 1.5, 2.0, T1)])
-    staging = workspace_path(spark, "staging").replace("file:", "")
-    before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
     replace_table(new, target)
     replace_table(new, target)
     assert [tuple(r) for r in load_published(spark, target).collect()] == [(144, 1, 100, 1.5, 2.0, T1)]
-    after = set(os.listdir(staging)) if os.path.isdir(staging) else set()
-    assert after <= before
 
 
 def test_classify_and_merge(spark):
@@ -65,20 +66,54 @@ def test_refresh_cycle_replaces_every_unit(spark, sf001, scratch_dir):
     assert path_exists(spark, target)
 
 
-def test_failed_replacement_keeps_the_staged_result(spark, scratch_dir):
-    import pytest
+def test_readers_see_the_table_before_or_after_a_replacement(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    sizes = (200, 300)
+    tables = [_table(spark, [(144, i, i, 1.0, 1.0, T0) for i in range(size)]) for size in sizes]
+    replace_table(tables[0], target)
+    opened_before = load_published(spark, target)
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(load_published(spark, target).count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for turn in range(1, 7):
+        replace_table(tables[turn % 2], target)
+    done.set()
+    reader.join()
+    assert seen and set(seen) <= set(sizes)
+    assert opened_before.count() == sizes[0]
+
+
+def test_failed_replacement_leaves_the_table(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    replace_table(_table(spark, [(144, 1, 100, 1.5, 2.0, T1)]), target)
+    broken = _table(spark, [(144, 2, 200, 1.0, 1.0, T1)]).withColumn("recency", F.raise_error(F.lit("made to fail")))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken.withColumn("recency", F.col("recency").cast("double")), target)
+    assert [row.item_id for row in load_published(spark, target).collect()] == [1]
 
-    from vendorscope.session import workspace_path
 
-    new = _table(spark, [(144, 1, 100, 1.5, 2.0, T1)])
-    blocker = os.path.join(scratch_dir, "not_a_folder")
-    with open(blocker, "w") as handle:
-        handle.write("a plain file where the table should go")
-    with pytest.raises(RuntimeError, match="kept at") as failure:
-        replace_table(new, os.path.join(blocker, "table"))
-    staged = str(failure.value).rsplit("kept at ", 1)[1]
-    assert staged.startswith(workspace_path(spark, "staging"))
-    assert [tuple(r) for r in spark.read.parquet(staged).collect()] == [(144, 1, 100, 1.5, 2.0, T1)]
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    replace_table(_table(spark, [(144, i, i, 1.0, 1.0, T0) for i in range(500)]), target)
+    before = read_manifest(spark, target)["folders"]
+    upsert_table(_table(spark, [(144, 7, 7, 2.0, 1.0, T1), (144, 900, 900, 3.0, 1.0, T1)]), target)
+    after = read_manifest(spark, target)["folders"]
+    assert len(before) == 32 and sum(before[bucket] != after[bucket] for bucket in before) in (1, 2)
+    ranks = {row.item_id: row.supplier_rank for row in load_published(spark, target).collect()}
+    assert ranks == {i: 1.0 for i in range(500)} | {7: 2.0, 900: 3.0}
+
+
+def test_empty_table(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    replace_table(_table(spark, []), target)
+    assert load_published(spark, target).count() == 0
+    upsert_table(_table(spark, [(144, 1, 1, 1.0, None, T1)]), target)
+    assert load_published(spark, target).count() == 1
 
 
 def test_upsert_cycle_on_published_copy(spark, sf001, scratch_dir):

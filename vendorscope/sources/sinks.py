@@ -1,11 +1,8 @@
 """Publishing the shortlist: whole-table replacement and key-based upsert.
 
-Neither plain Parquet nor JDBC overwrite is atomic, and a plan must never
-overwrite the table it is still reading.  Both sinks therefore compute the
-full result into a staging folder first and only then replace the target, so
-readers can at worst see the old table, then briefly an empty one, then the
-new one -- never a half-computed result.  A failed replacement keeps the
-staged result for recovery.
+Folders hold versioned snapshots (see :mod:`vendorscope.sources.snapshots`): readers see the
+table before or after a change.  JDBC tables are truncated and refilled, which is not atomic, so
+their new content is computed and stored in full first; a failed replacement keeps it.
 """
 
 from __future__ import annotations
@@ -15,35 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorscope.session import fresh_path, remove_path
+from vendorscope.session import cut_lineage, fresh_path, remove_path
 from vendorscope.sources.schemas import SHORTLIST_COLUMNS, SHORTLIST_KEY
+from vendorscope.sources.snapshots import merge_into_snapshot, read_manifest, replace_snapshot
 from vendorscope.sources.tables import JdbcSource, load_published
 
 
-def _write(df: DataFrame, target: "str | JdbcSource") -> None:
-    if isinstance(target, JdbcSource):
-        writer = df.write.mode("overwrite").option("truncate", "true")
-        for key, value in target.properties.items():
-            writer = writer.option(key, value)
-        writer.jdbc(target.url, target.table)
-    else:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
-
+def _refill(df: DataFrame, target: JdbcSource) -> None:
+    writer = df.write.mode("overwrite").option("truncate", "true")
+    for key, value in target.properties.items():
+        writer = writer.option(key, value)
+    writer.jdbc(target.url, target.table)
 
-def replace_table(df: DataFrame, target: "str | JdbcSource") -> None:
-    """Replace ``target`` as a whole with ``df``, computing ``df`` completely first.
 
-    If the replacement itself fails, the complete result stays in the staging
-    folder named in the error, so a merge whose input was the old table can
-    still be recovered.
-    """
+def replace_table(df: DataFrame, target: "str | JdbcSource", keys: Sequence[str] = SHORTLIST_KEY) -> None:
+    """Replace ``target`` as a whole with ``df``; ``keys`` are what later upserts go by."""
+    if isinstance(target, str):
+        replace_snapshot(df, target, keys)
+        return
     spark = df.sparkSession
     staging = fresh_path(spark, "staging")
     df.write.mode("overwrite").parquet(staging)
     try:
-        _write(spark.read.parquet(staging), target)
+        _refill(spark.read.parquet(staging), target)
     except Exception as err:
-        raise RuntimeError(f"replacing {target} failed; the full result is kept at {staging}") from err
+        raise RuntimeError(f"replacing {target.table} failed; the full result is kept at {staging}") from err
     remove_path(spark, staging)
 
 
@@ -56,11 +49,14 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str] = SH
 def upsert_table(updates: DataFrame, target: "str | JdbcSource", keys: Sequence[str] = SHORTLIST_KEY) -> None:
     """Insert new keys and replace the rows of existing keys; keep other rows.
 
-    Idempotent: applying the same updates again leaves the same table.
+    Idempotent: applying the same updates again leaves the same table.  In a snapshot only the
+    buckets of the updated keys are written anew.
     """
-    spark = updates.sparkSession
-    merged = merge_by_key(load_published(spark, target), updates.select(*SHORTLIST_COLUMNS), keys)
-    replace_table(merged, target)
+    spark, rows = updates.sparkSession, updates.select(*SHORTLIST_COLUMNS)
+    if isinstance(target, str) and read_manifest(spark, target) is not None:
+        merge_into_snapshot(cut_lineage(rows), target, keys)
+    else:
+        replace_table(merge_by_key(load_published(spark, target), rows, keys), target, keys)
 
 
 def classify_changes(updates: DataFrame, target: DataFrame, keys: Sequence[str] = SHORTLIST_KEY) -> DataFrame:

@@ -21,6 +21,7 @@ from vendorscope.sources.schemas import (
     SHORTLIST_SCHEMA,
     SUPPLIER_SCHEMA,
 )
+from vendorscope.sources.snapshots import read_snapshot
 
 
 @dataclasses.dataclass(frozen=True)
@@ -140,8 +141,10 @@ def load_suppliers(
 
 
 def load_published(spark: SparkSession, source: "str | JdbcSource") -> DataFrame:
-    """The published shortlist table."""
-    return conform(read_table(spark, source), SHORTLIST_SCHEMA, "published shortlist")
+    """The published shortlist table, as it stands now."""
+    published = read_snapshot(spark, source) if isinstance(source, str) else None
+    table = read_table(spark, source) if published is None else published
+    return conform(table, SHORTLIST_SCHEMA, "published shortlist")
 
 
 def load_feed(spark: SparkSession, source: str) -> DataFrame:
