@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorscope.config import CRITERIA
-from vendorscope.functions.ranking import average_rank, average_rank_distributed
+from vendorscope.functions.ranking import average_rank, average_rank_distributed, average_ranks_distributed
 from vendorscope.functions.time import timestamp_literal
 
 ITEM_GROUP = ("unit_id", "item_id")
@@ -31,10 +31,7 @@ def criterion_ranks(features: DataFrame, by: tuple[str, ...] = ITEM_GROUP, metho
     pairs do not fit one task.
     """
     if method == "distributed":
-        out = features
-        for name, _ in CRITERIA:
-            out = average_rank_distributed(out, name, by, False, rank_column(name))
-        return out
+        return average_ranks_distributed(features, {name: rank_column(name) for name, _ in CRITERIA}, by)
     return features.withColumns({rank_column(name): average_rank(name, by) for name, _ in CRITERIA})
 
 
