@@ -34,3 +34,14 @@ def test_clean_texts_that_share_an_id_with_toxic_ones_stay(spark, sf001):
     kept = corpus_pipeline.drop_toxic(spark, more, sf001)
     assert kept.where("text like 'The river runs past the old mill%'").count() == 3
     assert kept.count() < more.count()
+
+
+def test_stages_keep_columns_whatever_their_names(spark, sf001):
+    names = ["kept", "clean_text", "n_words", "row_digest", "_mixed_text", "size", "document", "score", "a.b"]
+    places = ["mill", "bridge", "church", "market", "station", "school", "harbour", "forest"]
+    text = " ".join(f"In year {i} the {a} stood near a new {b}." for i, (a, b) in enumerate(zip(places, places[::-1])))
+    docs = spark.createDataFrame([(i, f"{text} Number {i} ends here.", "web", *names) for i in range(3)], ["doc_id", "text", "source", *names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, sf001).collect()
+        assert rows and rows[0].__fields__ == docs.columns, name
+        assert {tuple(row)[3:] for row in rows} == {tuple(names)}, name

@@ -14,8 +14,10 @@ by, so memory holds one message whatever a conversation's length.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -116,3 +118,35 @@ def format_conversations(events: DataFrame) -> DataFrame:
     return ordered.select("conv_id", "place", "kind", "role", "text").mapInPandas(
         run, "conv_id long, formatted string, loss_start long, loss_length long"
     )
+
+
+DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
+
+
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """What formatted conversations hold when they are read back, one row each.
+
+    Counts and digests the turns (role, line end, text, line end) and, apart, the text that the loss
+    counts on.  ``formatted`` comes straight from :func:`format_conversations`: a conversation's turns
+    are neighbours in one partition and are read one at a time.
+    """
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for conv_id, own in groupby(rows, key=lambda row: row.conv_id):
+            turns, chars, loss_chars = 0, 0, 0
+            all_text, loss_text = hashlib.sha256(), hashlib.sha256()
+            for row in own:
+                chars += len(row.formatted)
+                for role, text in parse(row.formatted):
+                    turns += 1
+                    all_text.update(f"{role}\n{text}\n".encode())
+                learned = unescape(row.formatted[row.loss_start : row.loss_start + row.loss_length])
+                loss_chars += len(learned)
+                loss_text.update(learned.encode())
+            found = (conv_id, turns, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), chars)
+            yield pd.DataFrame([found], columns=[column.split()[0] for column in DIGESTS.split(", ")])
+
+    return formatted.mapInPandas(read_back, DIGESTS)

@@ -14,22 +14,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendorscope.llm.batches import arrow_schema, to_batch
 from vendorscope.llm.tokens import tokenizer_file
 from vendorscope.session import cut_lineage
 
 #: About so many labelled documents of each language are trained on, or all if it has fewer; they are chosen by hash.
 TRAINING_DOCUMENTS = 8_000
 ROUNDS = 2
-#: Longer words are scored in parts of so many characters, so that no product vanishes.
-LONGEST_WORD = 30
+#: Training learns from words of at most so many characters; longer ones are still scored whole.
+LONGEST_TRAINING_WORD = 38
 UNKNOWN_CHARACTER = 1e-7
 WORD_START = "▁"
 NO_LANGUAGE = "und"
+PREDICTIONS = "doc_id long, lang_pred string, score double"
 
-_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def vocabulary(path: str) -> list[str]:
@@ -59,30 +62,35 @@ class PieceModel:
         self.place: dict[str, int] = {}
         self.scores = np.empty((0, n))
 
-    def _lattice(self, words: list[str]) -> list[dict[int, np.ndarray]]:
+    def _lattice(self, words: list[str]) -> Iterator[dict[int, np.ndarray]]:
         """For each end in words of one length, the starts from which a piece leads there, with their table rows."""
-        look_up, lattice = self.row.get, [{}]
+        look_up = self.row.get
         for end in range(1, len(words[0]) + 1):
             rows = {end - 1: np.array([look_up(word[end - 1 : end], 1) for word in words])}
             for start in range(max(0, end - self.longest_piece), end - 1):
                 found = [look_up(word[start:end], 0) for word in words]
                 if any(found):
                     rows[start] = np.array(found)
-            lattice.append(rows)
-        return lattice
-
-    def _forward(self, lattice: list[dict[int, np.ndarray]], columns: object) -> list[np.ndarray]:
-        sums = [np.ones_like(self.table[lattice[1][0]][:, columns])]
-        for starts in lattice[1:]:
-            sums.append(sum(sums[start] * self.table[rows][:, columns] for start, rows in starts.items()))
-        return sums
+            yield rows
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log-probability of each word in each language."""
+        """Log-probability of each word in each language.
+
+        Sums that grow small are scaled up together, so words of any length keep their
+        value; only the sums that a piece can still reach back to are held.
+        """
         out = np.empty((len(words), len(self.languages)))
         for places in _by_length(words):
-            marked = [WORD_START + words[i] for i in places]
-            out[places] = np.log(self._forward(self._lattice(marked), slice(None))[-1])
+            sums = {0: np.ones((len(places), len(self.languages)))}
+            shift = np.zeros_like(sums[0])
+            for end, starts in enumerate(self._lattice([WORD_START + words[i] for i in places]), 1):
+                sums[end] = sum(sums[start] * self.table[rows] for start, rows in starts.items())
+                sums.pop(end - self.longest_piece, None)
+                if end % 8 == 0:
+                    scale = np.where(sums[end] < 1e-100, 1e100, 1.0)
+                    shift -= np.log(scale)
+                    sums = {place: own * scale for place, own in sums.items()}
+            out[places] = np.log(sums[end]) + shift
         return out
 
     def expected_pieces(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
@@ -90,8 +98,10 @@ class PieceModel:
         used = np.zeros(len(self.table))
         for places in _by_length(words):
             marked = [WORD_START + words[i] for i in places]
-            length, lattice = len(marked[0]), self._lattice(marked)
-            before = self._forward(lattice, language)
+            length, lattice = len(marked[0]), [{}, *self._lattice(marked)]
+            before = [np.ones(len(places))]
+            for starts in lattice[1:]:
+                before.append(sum(before[start] * self.table[rows, language] for start, rows in starts.items()))
             after = [np.zeros(len(places)) for _ in range(length)] + [counts[places] / before[-1]]
             for end in range(length, 0, -1):
                 for start, rows in lattice[end].items():
@@ -145,7 +155,8 @@ def train_model(docs: DataFrame, vocabulary_path: str) -> PieceModel:
         counts = defaultdict(Counter)
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                counts[lang].update(map(str.lower, _WORD.findall(text)))
+                words = map(str.lower, _WORD.findall(text))
+                counts[lang].update(word for word in words if len(word) <= LONGEST_TRAINING_WORD)
         rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
         yield pd.DataFrame(rows, columns=["lang", "word", "n"])
 
@@ -174,15 +185,15 @@ def identify_languages(docs: DataFrame, model: PieceModel, documents_at_once: in
     """``doc_id, lang_pred, score`` of every row; texts without a letter, null included, are ``und`` with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is set by the vocabulary
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = arrow_schema(PREDICTIONS)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), documents_at_once):
-                part = batch.iloc[at : at + documents_at_once]
-                found = pd.DataFrame(shared.value.predict(part["text"].tolist()), columns=["lang_pred", "score"])
-                yield found.assign(doc_id=part["doc_id"].to_numpy())
+            for at in range(0, batch.num_rows, documents_at_once):
+                ids, texts = (column.to_pylist() for column in batch.slice(at, documents_at_once).columns)
+                yield to_batch([(doc_id, *found) for doc_id, found in zip(ids, shared.value.predict(texts))], schema)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInPandas(predict, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(predict, PREDICTIONS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,10 +118,10 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     )
     cut = (F.col("copy") == F.col("copies")) & (F.col("rest") > 0)
     text = F.when(cut, first_words(F.col("document.text"), F.col("rest"))).otherwise(F.col("document.text"))
-    rows = repeated.select("document.*", text.alias("_mixed_text")).withColumn("text", F.col("_mixed_text"))
+    changed = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return repeated.select(changed.alias("document")).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,12 +195,14 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int)
     text.  A row without an id stays only if its whole group has none.
     """
     named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
-    rows = docs.withColumn("row_digest", F.sha2(named, 256))
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_digest")
-    hashed = cut_lineage(rows.select(order.alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = docs.select(document, F.sha2(named, 256).alias("row_digest"))
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id, "row_digest")
+    hashed = cut_lineage(rows.select(order.alias("row"), fingerprint("document.text", shingle_words).alias("fingerprint")))
     classes = _with_component(hashed.groupBy("fingerprint").agg(F.min("row").alias("first")), max_bits)
     kept = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.row_digest")
-    return rows.join(kept, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select(*docs.columns)
+    return rows.join(kept, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from vendorscope.llm.batches import arrow_schema, rows_of, to_batch
 from vendorscope.session import cut_lineage
 
 #: Labelled documents that training reads at most; they are chosen by hash.
@@ -31,8 +33,10 @@ STEM_LENGTHS = (4, 5)
 LEAST_EVIDENCE = 20.0
 #: Ratios of a stem's share of toxic to its share of clean documents that start levels 1, 2 and 3.
 LEVEL_RATIOS = (8.0, 40.0, 200.0)
-#: Beyond so many unlisted tokens in a row the state before them no longer matters.
-FAR = 64
+#: A word that starts like a listed one is still harmless if it was seen in so many documents and is not listed itself.
+KNOWN_DOCUMENTS = 5
+
+SCORES = "doc_id long, score double, spans array<struct<start: int, length: int>>"
 
 _WORD = re.compile(r"\w+")
 
@@ -54,14 +58,20 @@ class ToxicTagger:
 
     def use(self, transfer: np.ndarray) -> None:
         self.transfer = transfer
-        powers = [np.eye(2)]
-        for _ in range(FAR):
-            powers.append(powers[-1] @ transfer[0])
-            powers[-1] /= powers[-1].sum()
-        self.runs = powers
+        self.runs = {0: np.eye(2)}
+
+    def run(self, length: int) -> np.ndarray:
+        """Transfer over ``length`` unlisted words, by repeated squaring; its scale does not matter."""
+        if length not in self.runs:
+            half = self.run(length // 2)
+            whole = half @ half @ self.transfer[0] if length % 2 else half @ half
+            self.runs[length] = whole / whole.sum()
+        return self.runs[length]
 
     def level(self, word: str) -> int:
-        return max((self.lexicon.get(stem, 0) for stem in stems(word)), default=0)
+        """Evidence of the word itself if training knows it, else of its beginnings."""
+        own = self.lexicon.get(word)
+        return max((self.lexicon.get(stem, 0) for stem in stems(word)), default=0) if own is None else own
 
     def listed(self, text: str) -> tuple[list[tuple[int, int]], int]:
         """Place and level of each listed word, and the number of words."""
@@ -72,7 +82,7 @@ class ToxicTagger:
     def marginals(self, listed: list[tuple[int, int]], n_words: int) -> np.ndarray:
         """Probability of being toxic of each listed word; runs of unlisted words are powers of one matrix."""
         places = [-1, *(place for place, _ in listed), n_words]
-        gaps = [self.runs[min(FAR, b - a - 1)] for a, b in zip(places, places[1:])]
+        gaps = [self.run(b - a - 1) for a, b in zip(places, places[1:])]
         forward, state = [], np.array([0.5, 0.5])
         for gap, (_, level) in zip(gaps, listed):
             state = state @ gap @ self.transfer[level]
@@ -159,7 +169,8 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
 
     Documents with the same set of stems are copies of one text and count once, or
     the words of a much-copied document would look toxic.  Copies labelled both
-    ways count once each way.
+    ways count once each way.  Null texts are passed over; without a word in any labelled text, or
+    without both labels, the tagger scores every text 0.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -170,14 +181,16 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = set(map(str.lower, _WORD.findall(text)))
-                rows.append((toxic, sorted(set().union(*map(stems, words)))))
-            yield pd.DataFrame(rows, columns=["toxic", "stems"])
+                rows.append((toxic, sorted(words), sorted(set().union(*map(stems, words)) - words)))
+            yield pd.DataFrame(rows, columns=["toxic", "words", "stems"])
 
-    distinct = sample.mapInPandas(describe, "toxic int, stems array<string>").distinct().persist()
+    # Whole words are kept apart from beginnings, since a beginning can itself be a word.
+    distinct = sample.mapInPandas(describe, "toxic int, words array<string>, stems array<string>").distinct().persist()
     n_toxic, n_clean = distinct.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return ToxicTagger({}, np.ones((len(LEVEL_RATIOS) + 1, 2, 2)))
-    counts = distinct.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
+    forms = F.concat("words", "stems")
+    counts = distinct.select("toxic", F.explode(forms).alias("stem")).groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
     share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
@@ -186,6 +199,12 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
     ratio = ((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1))
     kept = counts.where((evidence >= LEAST_EVIDENCE) & (ratio >= LEVEL_RATIOS[0])).select("stem", ratio.alias("ratio"))
     lexicon = {row.stem: int(np.searchsorted(LEVEL_RATIOS, row.ratio, side="right")) for row in kept.collect()}
+    heads = sorted({stem[:n] for stem in lexicon for n in STEM_LENGTHS if stem[:n] in lexicon})
+    if heads:
+        seen = distinct.select(F.explode("words").alias("word")).groupBy("word").count()
+        alike = F.reduce(F.array(*[F.left("word", F.lit(n)).isin(heads) for n in STEM_LENGTHS]), F.lit(False), lambda a, b: a | b)
+        harmless = seen.where(alike & (F.col("count") >= KNOWN_DOCUMENTS) & ~F.col("word").isin(heads))
+        lexicon = {row.word: 0 for row in harmless.collect()} | lexicon  # words that share a listed beginning
     distinct.unpersist()
     tagger = ToxicTagger(lexicon)
 
@@ -202,6 +221,8 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
 
     counted = sample.mapInPandas(windows, "toxic int, levels binary").groupBy("toxic", "levels").count()
     fitted = counted.orderBy(F.xxhash64("levels"), "toxic").limit(TRAINING_WINDOWS).toPandas()
+    if fitted.empty:  # the labelled texts hold no word
+        return ToxicTagger({}, np.ones((len(LEVEL_RATIOS) + 1, 2, 2)))
     levels = np.stack([np.frombuffer(bytes(row), dtype=np.uint8) for row in fitted["levels"]]).astype(int)
     labels = (levels > 0) & (fitted["toxic"].to_numpy()[:, None] == 1)
     tagger.use(fit_field(levels, labels.astype(int), fitted["count"].to_numpy(dtype=float)))
@@ -218,7 +239,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
 
 
 def text_score(spark: SparkSession, text: str, tagger: ToxicTagger) -> Column:
-    """Document score of a text column."""
+    """Document score of a text column; null and empty texts score 0."""
     shared = spark.sparkContext.broadcast(tagger)  # a few thousand stems at most
 
     @F.pandas_udf(DoubleType())
@@ -232,14 +253,17 @@ def score_documents(docs: DataFrame, tagger: ToxicTagger) -> DataFrame:
     """``doc_id, score, spans`` of every row; null and empty texts score 0 and have no spans."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # a few thousand stems at most
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = arrow_schema(SCORES)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(text) for text in batch["text"]]
-            spans = [[{"start": start, "length": length} for start, length in spans] for _, spans in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [score for score, _ in found], "spans": spans})
+            rows = []
+            for doc_id, text in rows_of([batch]):
+                chance, spans = shared.value.score(text)
+                rows.append((doc_id, chance, [{"start": start, "length": length} for start, length in spans]))
+            yield to_batch(rows, schema)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInPandas(score, "doc_id long, score double, spans array<struct<start: int, length: int>>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, SCORES)
 
 
 def held_out(folds: int = 5) -> Column:
@@ -252,4 +276,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
     scored = score_documents(docs, train_tagger(docs, labels))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
