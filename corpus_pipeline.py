@@ -16,15 +16,17 @@ from vendorscope.session import fresh_path
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove failed lines, and documents that the quality rules reject."""
-    columns = [F.col(c) for c in docs.columns]
-    kept = quality.clean_lines(docs, keep=columns).where("kept")
-    length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": length}).select(*docs.columns)
+    """Remove failed lines, and documents that the quality rules reject; null and empty texts are among these."""
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    kept = quality.clean_lines(docs, keep=[document]).where("kept")
+    changed = F.col("document").withField("text", F.col("clean_text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(changed.alias("document")).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents that more likely than not hold a toxic word."""
+    """Remove documents that more likely than not hold a toxic word; null and empty texts stay."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return docs.where(toxicity.text_score(spark, "text", toxicity.train_tagger(docs, labels)) < 0.5)
 
@@ -35,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and cut sources to their target weights."""
+    """Repeat and cut sources to their target weights; texts without a word give the mix nothing."""
     return mixing.mixed_texts(docs)
 
 
