@@ -77,15 +77,47 @@ class Tally:
 
     def totals(self, partials: DataFrame) -> DataFrame:
         """One row per key: each sum (null over no values) with its count ``<name>_n``, and the others."""
-        parts = [
-            F.expr(f"collect_list(struct(`{x}_at` AS at, array({', '.join(f'`{x}_{d}`' for d in range(_DIGITS))}) AS digits)) AS `{x}`")
-            for x in self.sums
+        usual = [
+            f"sum(`{x}_{d}`) FILTER (WHERE `{x}_at` = {_USUAL}) AS `{x}_{d}`" for x in self.sums for d in range(_DIGITS)
+        ]
+        digits = {x: f"array({', '.join(f'`{x}_{d}`' for d in range(_DIGITS))}) AS digits" for x in self.sums}
+        extreme = [
+            f"collect_list(struct(`{x}_at` AS at, {digits[x]})) FILTER (WHERE `{x}_at` != {_USUAL}) AS `{x}`" for x in self.sums
         ]
-        counts = [F.expr(f"sum(`{x}_n`) AS `{x}_n`") for x in self.sums]
-        others = [F.expr(f"{_MERGE[how]}(`{name}`) AS `{name}`") for name, (how, _) in self.others.items()]
-        united = partials.groupBy(*self.keys).agg(*parts, *counts, *others)
-        carried = united.withColumns({x: _carried(x) for x in self.sums})
-        return carried.withColumns({x: F.when(F.col(f"{x}_n") > 0, _nearest_double(x)) for x in self.sums})
+        counts = [f"sum(`{x}_n`) AS `{x}_n`" for x in self.sums]
+        others = [f"{_MERGE[how]}(`{name}`) AS `{name}`" for name, (how, _) in self.others.items()]
+        united = partials.groupBy(*self.keys).agg(*map(F.expr, [*usual, *extreme, *counts, *others]))
+        every = {x: F.expr(f"concat(`{x}`, array(struct({_USUAL} AS at, {digits[x]})))") for x in self.sums}
+        parts = united.withColumns({x: F.when(~F.expr(_is_short(x)), every[x]) for x in self.sums})
+        carried = parts.withColumns({x: F.when(F.col(x).isNotNull(), _carried(x)) for x in self.sums})
+        doubles = {
+            x: F.when(F.col(f"{x}_n") == 0, None).when(F.col(x).isNull(), _short_double(x)).otherwise(_nearest_double(x))
+            for x in self.sums
+        }
+        return carried.withColumns(doubles).drop(*[f"{x}_{d}" for x in self.sums for d in range(_DIGITS)])
+
+
+def _is_short(name: str) -> str:
+    """SQL for whether :func:`_short_double` can take a sum: the usual scale only, and digits that fit two longs."""
+    return f"size(`{name}`) = 0 AND `{name}_n` < {1 << 15} AND abs(coalesce(`{name}_4`, 0L)) < {1 << 13}"
+
+
+def _short_double(name: str) -> Column:
+    """The double nearest to summed digits of the usual scale, in plain arithmetic on longs.
+
+    Nearly all sums take this way, as the array functions of the general one cost far more a row.
+    The total is ``high * 2**48 + low`` with ``low`` from -2**47 to 2**47.  A ``high`` that a double
+    cannot hold leaves ``low`` only to decide ties, so half a unit with its sign stands for it.
+    """
+    lower = f"(`{name}_1` * {_BASE} + `{name}_0`)"
+    carry = f"shiftright({lower} + {1 << 47}, 48)"
+    low = f"({lower} - shiftleft({carry}, 48))"
+    high = f"((`{name}_4` * {_BASE} + `{name}_3`) * {_BASE} + `{name}_2` + {carry})"
+    top = f"shiftright({high}, {_BITS})"
+    return F.expr(
+        f"CASE WHEN abs({high}) <= {1 << 53} THEN ({high} * {2.0 ** 48!r}D + {low}) * {2.0 ** -72!r}D "
+        f"ELSE ({top} * {float(_BASE)}D + ({high} - shiftleft({top}, {_BITS}) + signum({low}) / 2)) * {2.0 ** -24!r}D END"
+    )
 
 
 def _carried(parts: str) -> Column:
