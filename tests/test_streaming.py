@@ -63,6 +63,16 @@ def test_landing_exactly_once_with_redelivery(spark, scratch_dir):
     assert bad[5]["reason"] == "po_date,issue_date"
 
 
+def test_each_date_text_is_matched_once(spark, scratch_dir):
+    b1, b2, _ = batch_records()
+    records = spark.read.parquet(os.path.dirname(write_feed_file(os.path.join(scratch_dir, "feed"), "1.parquet", b1 + b2)))
+    parsed = feed_ops.parse_records(records)
+    plan = parsed.select("reason", "po_date_parsed", "issue_date_parsed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2 and "regexp_extract" not in plan
+    reasons = {r["feed_seq"]: r["reason"] for r in parsed.collect()}
+    assert reasons == {1: None, 2: None, 3: "po_date", 4: "issue_date", 5: "po_date,issue_date", 6: None}
+
+
 def test_restart_and_replay_add_nothing_twice(spark, scratch_dir):
     b1, b2, b3 = batch_records()
     feed = os.path.join(scratch_dir, "feed")

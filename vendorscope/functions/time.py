Match each date text of arriving lines once

Symptom: landing arriving lines (land_feed_batches) spends most of its own CPU time on two date columns.
Evidence: every text was matched against the date pattern about a dozen times, once for each part of the date, and the parse was repeated for the date and for the reason of a rejection.
Fix: match the pattern once and let a cast read the text; the reason now looks at the parsed columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 510 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.86 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2130 -> 1662 s, shuffle 2.67 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 17.29 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 592 -> 514 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -52,7 +52,7 @@ def recency_days(issued: "Column | str", as_of: Column) -> Column:
 
 # A date text: four-digit year, one- or two-digit month and day, optionally one
 # space and a two-digit HH:MM:SS time.
-DATE_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(?: \d{2}:\d{2}:\d{2})?\z"
 
 
 def parse_date_text(text: "Column | str") -> Column:
@@ -63,17 +63,5 @@ def parse_date_text(text: "Column | str") -> Column:
     hour 24, no second 60).  A null text gives null; callers tell null apart from invalid.
     """
     t = F.trim(_col(text))
-    matched = t.rlike(DATE_TEXT_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_TEXT_PATTERN, i)
-
-    has_time = part(4) != F.lit("")
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    in_range = (part(1) != F.lit("0000")) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second
-    )
-    return F.when(matched & in_range, stamp)
+    # The cast reads more forms than the pattern allows, and a year 0.
+    return F.when(t.rlike(DATE_TEXT_PATTERN) & ~t.startswith("0000"), t.try_cast("timestamp_ntz"))

@@ -35,18 +35,12 @@ def feed_stream(
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add parsed dates and a ``reason`` (null when the record is good)."""
-    po = parse_date_text("po_date")
-    issue = parse_date_text("issue_date")
-    po_bad = F.col("po_date").isNotNull() & po.isNull()
-    issue_bad = F.col("issue_date").isNotNull() & issue.isNull()
-    reason = F.concat_ws(",", F.when(po_bad, F.lit("po_date")), F.when(issue_bad, F.lit("issue_date")))
-    return nan_to_null(records).withColumns(
-        {
-            "po_date_parsed": po,
-            "issue_date_parsed": issue,
-            "reason": F.when(po_bad | issue_bad, reason),
-        }
+    parsed = nan_to_null(records).withColumns(
+        {"po_date_parsed": parse_date_text("po_date"), "issue_date_parsed": parse_date_text("issue_date")}
     )
+    bad = {name: F.col(name).isNotNull() & F.col(f"{name}_parsed").isNull() for name in ("po_date", "issue_date")}
+    reason = F.concat_ws(",", *[F.when(is_bad, F.lit(name)) for name, is_bad in bad.items()])
+    return parsed.withColumn("reason", F.when(bad["po_date"] | bad["issue_date"], reason))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
