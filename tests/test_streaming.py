@@ -130,6 +130,30 @@ def test_refresh_on_arrival_equals_batch_recompute(spark, scratch_dir, per_trigg
     assert history.where(F.col("feed_seq").isNull()).count() == 6
 
 
+def test_refresh_keeps_pair_sums_of_its_own_scope_only(spark, scratch_dir):
+    _, suppliers = _world(scratch_dir)
+    others = ({}, {"unit": 7}, {"item_type": 2}, {"item_type": None}, {"org": 12}, {"org": None}, {"supplier": None}, {"item": None})
+    lines = [line(**{"supplier": s, "item": 10, "price": 5.0 * s, **other}) for s in (1, 2, 2) for other in others]
+    purchases = write_lines(os.path.join(scratch_dir, "lines.parquet"), lines)
+    arrived = [feed_record(i, 1, **{"supplier": 3, "item": 10, "price": 9.0, **other}) for i, other in enumerate(others)]
+    feed = os.path.join(scratch_dir, "feed")
+    write_feed_file(feed, "1.parquet", arrived)
+    target, config = os.path.join(scratch_dir, "published"), BEST_FIRST.replace(as_of=dt.datetime(2025, 1, 4))
+    store = FeedStore(os.path.join(scratch_dir, "store"))
+    start_refresh_on_arrival(spark, feed, purchases, suppliers, target, store, config).awaitTermination()
+
+    (name,) = os.listdir(store.totals(""))
+    for part in ("base", "landed"):
+        kept = spark.read.parquet(f"{store.totals(name)}/{part}")
+        assert {(r["unit_id"], r["item_id"]) for r in kept.collect()} == {(144, 10), (144, None)}
+    assert read_history(spark, store).count() == len(lines) + len(arrived)
+    scoped = filter_scope(read_history(spark, store).where("unit_id = 144"), 1, 11)
+    scored = composite_score(build_features(scoped, load_suppliers(spark, suppliers, 144), config.as_of))
+    published = [tuple(r) for r in load_published(spark, target).collect()]
+    assert sorted(published) == sorted(tuple(r) for r in shortlist_from_scores(scored, config).collect())
+    assert len(published) == 3
+
+
 def test_running_totals_match_batch(spark, scratch_dir):
     purchases, _ = _world(scratch_dir)
     b1, b2, b3 = batch_records()

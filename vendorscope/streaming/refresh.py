Keep pair sums of the refreshed shortlist's scope only

Symptom: refresh_on_arrival read far more rows than its shortlist needs, and shuffled more than its input's size.
Evidence: it summed the pairs of all units, item types and organizations, wrote these sums, and read them twice for each refresh to keep about a third.
Fix: filter the purchase lines by the shortlist's scope before they are summed. The history still holds every line; sums for another scope are built from it on first use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 896 s, shuffle 1.75 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.25 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 2839 -> 2070 s, shuffle 10.72 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 13.42 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 2080 -> 2080 MB; with hot keys, at 1 GB of input CPU 1070 -> 702 s, shuffle 1.77 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.25 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -2,10 +2,10 @@
 
 Scores cannot be patched line by line: one new line moves its supplier's total for every
 item, ages and recencies move with the clock, and ranks are global within an item.  But all
-of them follow from exact sums and counts per pair.  Each landed delivery adds its own
-partial sums, and a refresh rebuilds the shortlist from these pair rows without reading
-purchase lines.  The result depends only on which records have landed, not on how they
-were grouped into batches.
+of them follow from exact sums and counts per pair.  Each landed delivery adds the partial
+sums of its lines in the shortlist's scope, and a refresh rebuilds the shortlist from these
+pair rows without reading purchase lines.  The result depends only on which records have
+landed, not on how they were grouped into batches.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vendorscope.config import ShortlistConfig
-from vendorscope.operators.cleaning import filter_scope
 from vendorscope.operators.features import UNIT_SUPPLIER, features_of_pairs
 from vendorscope.operators.scoring import composite_score
 from vendorscope.sources.sinks import replace_table
@@ -35,11 +34,10 @@ def republish(
     """Score shortlist over the history's pair sums, replacing the published table."""
     from vendorscope.plans.shortlist import shortlist_from_scores
 
-    totals = partial_totals(spark, purchases_source, store, feature_pairs(config.cost_unit))
-    own = filter_scope(totals.where(F.col("unit_id") == config.unit_id), config.item_type_id, config.purchase_org_id)
-    frequency = own.groupBy(*UNIT_SUPPLIER).agg(F.sum("po_lines").alias("total_sup_freq"))
+    totals = partial_totals(spark, purchases_source, store, feature_pairs(config))
+    frequency = totals.groupBy(*UNIT_SUPPLIER).agg(F.sum("po_lines").alias("total_sup_freq"))
     suppliers = load_suppliers(spark, suppliers_source, config.unit_id)
-    features = features_of_pairs(own.where(F.col("item_id").isNotNull()), frequency, suppliers, config.as_of)
+    features = features_of_pairs(totals.where(F.col("item_id").isNotNull()), frequency, suppliers, config.as_of)
     scored = composite_score(features, method=config.rank_method)
     replace_table(shortlist_from_scores(scored, config), target)
 
@@ -59,7 +57,7 @@ def start_refresh_on_arrival(
     bootstrap_history(spark, purchases_source, store)
 
     def refresh(session: SparkSession, delivery: str) -> None:
-        add_delivery_totals(session, store, feature_pairs(config.cost_unit), delivery)
+        add_delivery_totals(session, store, feature_pairs(config), delivery)
         republish(session, store, purchases_source, suppliers_source, target, config)
 
     return start_landing(

@@ -9,32 +9,37 @@ arrives, and reading them scans no purchase lines.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vendorscope.config import ShortlistConfig
 from vendorscope.functions.exact_sums import Tally
+from vendorscope.operators.cleaning import filter_scope
 from vendorscope.operators.features import pair_tally
 from vendorscope.session import folder_names, path_exists
 from vendorscope.sources.tables import load_purchases
 from vendorscope.streaming.landing import DELIVERY, FeedStore, read_delivery, start_landing
 
-SCOPED_PAIR = ("unit_id", "item_type_id", "purchase_org_id", "supplier_id", "item_id")
-
 
 @dataclasses.dataclass(frozen=True)
 class RunningTotals:
-    """A tally of the rows that have all ``required`` columns, and the columns that its totals are shown as."""
+    """A tally of the rows that have all ``required`` columns, and the columns that its totals are shown as.
+
+    ``scope`` keeps the rows that count; by default all do.
+    """
 
     name: str
     tally: Tally
     required: Sequence[str]
     shown: Sequence[str] = ("*",)
+    scope: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
     def partial(self, lines: DataFrame) -> DataFrame:
-        return self.tally.partial(lines.where(" AND ".join(f"{column} IS NOT NULL" for column in self.required)))
+        required = " AND ".join(f"{column} IS NOT NULL" for column in self.required)
+        return self.tally.partial(self.scope(lines).where(required))
 
 
 PAIR_PROFILE = RunningTotals(
@@ -63,9 +68,15 @@ SUPPLIER_ACTIVITY = RunningTotals(
 )
 
 
-def feature_pairs(cost_unit: int = 100_000) -> RunningTotals:
-    """What the supplier features need, by scope; lines without an item count for their supplier."""
-    return RunningTotals(f"feature_pairs_{cost_unit}", pair_tally(cost_unit, SCOPED_PAIR), required=("supplier_id",))
+def feature_pairs(config: ShortlistConfig) -> RunningTotals:
+    """What the supplier features of one scope need; lines without an item count for their supplier."""
+    unit, item_type, org = config.unit_id, config.item_type_id, config.purchase_org_id
+    return RunningTotals(
+        f"feature_pairs_{unit}_{item_type}_{org}_{config.cost_unit}",
+        pair_tally(config.cost_unit),
+        required=("supplier_id",),
+        scope=lambda lines: filter_scope(lines.where(F.col("unit_id") == unit), item_type, org),
+    )
 
 
 def add_delivery_totals(spark: SparkSession, store: FeedStore, kept: RunningTotals, delivery: str) -> None:
