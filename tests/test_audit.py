@@ -81,6 +81,16 @@ def test_every_criterion_keeps_or_drops_the_whole_shortlist(spark, sf001):
     assert len(rows) == 9 and {row.kept + row.dropped for row in rows} == {base}
 
 
+def test_shortlists_at_several_clocks_with_missing_ids_and_repeated_lines(spark, scratch_dir):
+    gaps = [{**row, column: None} for row in lines()[::3] for column in ("supplier_id", "item_id", "issue_date", "base_price")]
+    data = world(scratch_dir, "gaps", lines() + lines()[::2] + gaps)
+    clocks = tuple(dt.datetime(2024, month, 1) for month in (2, 4, 7, 10))
+    found = sorted(tuple(row) for row in audit.shortlists_at(spark, data, clocks).collect())
+    each = {clock: audit.shortlist_as_of(spark, data, clock).collect() for clock in clocks}
+    assert found == sorted((clock, row.item_id, row.supplier_id) for clock, rows in each.items() for row in rows)
+    assert not each[clocks[0]] and each[clocks[1]] and each[clocks[3]]
+
+
 def test_backtest_follows_the_shortlist_of_each_clock(spark, sf001):
     clocks = (dt.datetime(2021, 1, 1), dt.datetime(2023, 1, 1))
     lines = shortlist.scoped_lines(spark, sf001, BEST_FIRST).toPandas().dropna(subset=["supplier_id", "item_id", "issue_date"])

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from vendorscope.plans import reports, shortlist, sketches
+from vendorscope.plans import audit, reports, shortlist, sketches
 
 
 def plan_text(df) -> str:
@@ -56,3 +56,12 @@ def test_item_windows_are_partitioned(spark, sf001):
     assert windows
     for args in windows:
         assert re.search(r"\[unit_id#\d+L?, item_id#\d+L?\]", args), args
+
+
+def test_backtest_moves_pair_sums_before_repeating_them_per_clock(spark, sf001):
+    text = plan_text(audit.backtest_shortlist(spark, sf001))
+    keys = [re.findall(r"(\w+)#", found) for found in re.findall(r"Arguments: hashpartitioning\(([^\n]*)", text)]
+    assert ["unit_id", "supplier_id", "item_id"] in keys
+    assert not [found for found in keys if {"as_of", "unit_id", "supplier_id", "item_id"} <= set(found)]
+    # The totals of an item and its window share one exchange.
+    assert keys.count(["as_of", "item_id"]) == 1 and ["as_of", "item_id", "shortlisted"] not in keys

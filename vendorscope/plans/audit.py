Move pair sums once before repeating them for each clock

Symptom: backtest_shortlist shuffled 2.4 times the size of its input.
Evidence: the sums of each pair were first repeated for every later clock and then shuffled twice, once to merge them and once to total them; these two steps wrote 112 of 236 MB.
Fix: bring all sums of a pair to one partition first, then repeat, merge and total them there. The totals of an item and its window share one shuffle as well. No join is broadcast by a hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 685 s, shuffle 2.44 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1141 -> 1141 MB; at 6 GB of input CPU 2516 -> 2216 s, shuffle 15.08 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 2584 -> 2584 MB; with hot keys, at 1 GB of input CPU 715 -> 753 s, shuffle 2.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1174 -> 1208 MB.

@@ -100,7 +100,8 @@ def shortlists_at(
     """(as_of, item_id, supplier_id) of the shortlists at several clocks, from one scan of the lines.
 
     Lines are summed by the stretch between clocks in which they were issued.  A clock's sums
-    are those of its own and all earlier stretches, so only pair rows are repeated per clock.
+    are those of its own and all earlier stretches, so only pair rows are repeated per clock,
+    after all stretches of a pair have met in one partition.
     """
     times = F.array(*[timestamp_literal(clock) for clock in sorted(clocks)])
     # The first clock by which a line was issued; later lines count for none.
@@ -109,7 +110,9 @@ def shortlists_at(
     issued = lines.where(F.col("since").isNotNull() & F.col("supplier_id").isNotNull())
     at_clocks = lambda df: df.withColumn("as_of", F.explode(F.filter(times, lambda clock: clock >= F.col("since"))))
     parts = pair_tally(config.cost_unit, ("since", *UNIT_PAIR)).partial(issued.where(F.col("item_id").isNotNull()))
-    pairs = pair_tally(keys=("as_of", *UNIT_PAIR)).merge(at_clocks(parts))
+    # A fixed count, since Spark would join small partitions before their rows are repeated.
+    together = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *UNIT_PAIR)
+    pairs = pair_tally(keys=("as_of", *UNIT_PAIR)).merge(at_clocks(together))
     yearly = issued.groupBy("since", *UNIT_SUPPLIER).agg(F.count("po_id").alias("n"))
     frequency = at_clocks(yearly).groupBy("as_of", *UNIT_SUPPLIER).agg(F.sum("n").alias("total_sup_freq"))
     suppliers = load_suppliers(spark, as_sources(data).suppliers, config.unit_id)
@@ -150,7 +153,8 @@ def backtest_shortlist(
         },
     )
     both = Window.partitionBy("as_of", "item_id")
-    items = tally.totals(tally.partial(grouped)).withColumns({
+    # Both groups of an item, a few rows, go to one partition for the totals and the window.
+    items = tally.totals(tally.partial(grouped).repartition("as_of", "item_id")).withColumns({
         "groups": F.count(F.lit(1)).over(both),
         "item_price": F.sum("price").over(both) / F.sum("price_n").over(both),
     })
