@@ -17,6 +17,7 @@ from vendorscope.operators.scoring import composite_score
 from vendorscope.plans.shortlist import shortlist_from_scores
 from vendorscope.sources.tables import load_published, load_suppliers
 from vendorscope.streaming import feed as feed_ops
+from vendorscope.streaming import landing
 from vendorscope.streaming.landing import (
     FeedStore,
     bootstrap_history,
@@ -63,6 +64,21 @@ def test_landing_exactly_once_with_redelivery(spark, scratch_dir):
     assert bad[5]["reason"] == "po_date,issue_date"
 
 
+def test_a_first_delivery_looks_for_no_earlier_ones(spark, scratch_dir, monkeypatch):
+    b1, b2, _ = batch_records()
+    feed, store = os.path.join(scratch_dir, "feed"), FeedStore(os.path.join(scratch_dir, "store"))
+    records = spark.read.parquet(os.path.dirname(write_feed_file(feed, "1.parquet", b1 + b2 + b1)))
+    read, looked = landing._read_landed, []
+    monkeypatch.setattr(landing, "_read_landed", lambda spark, table, columns: looked.append(table) or read(spark, table, columns))
+    land_records(records, store, "first")
+    land_records(records, store, "first")  # a repeat replaces what it landed
+    assert not looked
+    land_records(records, store, "second")
+    assert looked == [store.history_landed, store.quarantine]
+    assert sorted(r["feed_seq"] for r in read_landed(spark, store).collect()) == [1, 2, 6]
+    assert sorted(r["feed_seq"] for r in read_quarantine(spark, store).collect()) == [3, 4, 5]
+
+
 def test_each_date_text_is_matched_once(spark, scratch_dir):
     b1, b2, _ = batch_records()
     records = spark.read.parquet(os.path.dirname(write_feed_file(os.path.join(scratch_dir, "feed"), "1.parquet", b1 + b2)))

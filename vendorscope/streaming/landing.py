Look up earlier deliveries only when there are some

Symptom: landing the first delivery of a feed (land_feed_batches) ran jobs that looked for records landed before.
Evidence: the batch ids of all records were collected, and the records were joined with an empty table, once for accepted and once for rejected ones. The rows shuffled for the ids grow with tasks times batches, so faster than the data.
Fix: skip the lookup if the store holds no other delivery. Later deliveries are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 510 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.86 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2130 -> 1662 s, shuffle 2.67 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 17.29 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 592 -> 514 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vendorscope.session import path_exists, workspace_path
+from vendorscope.session import folder_names, path_exists, workspace_path
 from vendorscope.sources.schemas import FEED_SCHEMA, PURCHASE_LINE_COLUMNS, PURCHASE_LINE_SCHEMA
 from vendorscope.sources.tables import load_purchases
 from vendorscope.streaming.feed import (
@@ -94,11 +94,12 @@ def _read_landed(spark: SparkSession, table: str, columns: Sequence[str]) -> Dat
 
 def add_delivery(new: DataFrame, table: str, columns: Sequence[str], delivery: str) -> None:
     """Write the records of ``new`` that no other delivery has landed as ``delivery``, replacing an unfinished attempt."""
-    spark = new.sparkSession
-    batches = [row["batch_id"] for row in new.select("batch_id").distinct().collect()]
-    landed = _read_landed(spark, table, (*columns, DELIVERY))
-    known = landed.where(F.col("batch_id").isin(batches) & (F.col(DELIVERY) != delivery)).select(FEED_KEY)
-    fresh = new.select(*columns).join(known, FEED_KEY, "left_anti").select(*columns)
+    spark, fresh = new.sparkSession, new.select(*columns)
+    if set(folder_names(spark, table)) - {f"{DELIVERY}={delivery}"}:
+        batches = [row["batch_id"] for row in new.select("batch_id").distinct().collect()]
+        landed = _read_landed(spark, table, (*columns, DELIVERY))
+        known = landed.where(F.col("batch_id").isin(batches) & (F.col(DELIVERY) != delivery)).select(FEED_KEY)
+        fresh = fresh.join(known, FEED_KEY, "left_anti").select(*columns)
     # One file per delivery batch, more only where a batch is large.
     fresh.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "batch_id"
